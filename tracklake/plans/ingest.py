@@ -56,3 +56,17 @@ def feed_validation(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "feed-validation"), "problems")
     report.write.mode("overwrite").parquet(path)
     return spark.read.schema(report.schema).parquet(path)
+
+
+def request_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed requests; rows without a query string are also written to a quarantine table."""
+    from tracklake.sources.requests import parsable, parse_requests
+
+    raw = table(spark, root, "request_log")
+    out = new_run_dir(spark, "request-log")
+    _, quarantined = parsable(raw)
+    quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    parsed = parse_requests(raw)
+    path = os.path.join(out, "requests")
+    parsed.write.mode("overwrite").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
