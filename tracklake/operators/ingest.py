@@ -108,8 +108,12 @@ def extract_artists(records: DataFrame) -> DataFrame:
     return latest(rows, ["artist_id"], ["_mod", "page", "slot"]).select("artist_id", "artistart")
 
 
-def store_songs(store: DataFrame, default_albumart: str, default_artistart: str) -> DataFrame:
-    """Store track documents → catalog rows of type 7, shared by all users (no user_id)."""
+def store_songs(store: DataFrame, default_albumart: str, default_artistart: str,
+                extra: list[str] | None = None) -> DataFrame:
+    """Store track documents → catalog rows of type 7, shared by all users (no user_id).
+
+    `extra` names store columns to carry along after the catalog columns.
+    """
     return store.select(
         F.when(F.col("store_id") == "", F.col("nid")).otherwise(F.col("store_id")).alias("song_id"),
         F.lit("").alias("comment"),
@@ -131,6 +135,7 @@ def store_songs(store: DataFrame, default_albumart: str, default_artistart: str)
         F.concat(F.col("artist"), F.lit(" - "), F.col("title")).alias("display_name"),
         F.coalesce(first_url("artist_art_ref"), F.lit(default_artistart)).alias("artistart"),
         F.coalesce(F.col("primary_video.id"), F.lit("")).alias("videoid"),
+        *(extra or []),
     )
 
 
