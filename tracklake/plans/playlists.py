@@ -35,14 +35,14 @@ def playlist_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed: DataFrame,
-                     songs: DataFrame, current_playlists: DataFrame | None,
+                     songs: DataFrame, catalog: DataFrame, current_playlists: DataFrame | None,
                      current_entries: DataFrame | None, out_dir: str, snapshot: str,
                      batch_id: int | None = None) -> tuple[str, str, str]:
     """Rebuild the playlists of every user in the feeds and publish the three tables.
 
-    Covers use the catalog as it was; store tracks embedded in kept entries
-    are then upserted into the catalog as type-7 songs. Users absent from
-    the feeds keep their playlists and entries.
+    Covers use `songs`; store tracks embedded in kept entries are then
+    upserted into `catalog` as type-7 songs. Users absent from the feeds keep
+    their playlists and entries.
     """
     pl = playlists.kept_playlists(playlist_feed)
     en = playlists.entries_of(playlists.latest_entries(entry_feed), pl)
@@ -60,7 +60,7 @@ def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed:
         ["user_id", "_sid"], ["_mod", "page", "slot"],
     ).drop("_sid", "_mod")
     embedded = ingest.embedded_tracks(carried, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
-    catalog = maintenance.upsert_rows(songs, embedded, ["user_id", "song_id"])
+    catalog = maintenance.upsert_rows(catalog, embedded, ["user_id", "song_id"])
     return (
         snapshots.publish(table_, os.path.join(out_dir, "playlists"), snapshot, batch_id),
         snapshots.publish(entries_, os.path.join(out_dir, "entries"), snapshot, batch_id),
@@ -72,9 +72,10 @@ def playlist_reload(spark: SparkSession, root: str) -> DataFrame:
     """Full reload of every user's playlists; returns the published playlists table."""
     out = new_run_dir(spark, "playlist-reload")
     snapshot = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    songs = table(spark, root, "song_catalog")
     path, _, _ = reload_playlists(
         spark, table(spark, root, "playlist_feed"), table(spark, root, "entry_feed"),
-        table(spark, root, "song_catalog"), None, None, out, snapshot)
+        songs, songs, None, None, out, snapshot)
     return spark.read.parquet(path).select(*playlists.PLAYLIST_COLUMNS)
 
 
