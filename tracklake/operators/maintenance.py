@@ -265,7 +265,8 @@ def reorder_entries(entries: DataFrame, mutations: DataFrame) -> DataFrame:
                 field("precedingEntryId").alias("preceding"),
                 field("followingEntryId").alias("following"), *ORDER)
         .filter(F.col("entry_id").isNotNull() & ~pd_null)
-        .join(entries.select("user_id", "entry_id", "playlist_id"), ["user_id", "entry_id"])
+        .join(entries.select(*[F.col(c).alias(c) for c in ("user_id", "entry_id", "playlist_id")]),
+              ["user_id", "entry_id"])
     )
     moved = moves.select("user_id", "playlist_id").distinct()
     cols = ["user_id", "playlist_id", "entry_id", "track_id", "absolute_position"]
