@@ -107,8 +107,16 @@ def like_pattern(q: str | Column, strip_percent: bool = True) -> Column:
 
 
 def contains_like(value: str | Column, q: str | Column, strip_percent: bool = True) -> Column:
-    """True when value contains q, ASCII case ignored, '_' matching any character."""
-    return F.like(fold(value), like_pattern(q, strip_percent))
+    """True when value contains q, ASCII case ignored, '_' matching any character.
+
+    A query without wildcards is matched with a plain substring search,
+    which avoids compiling a pattern for every row when q is a column.
+    """
+    q = col(q)
+    plain = F.replace(q, F.lit("%"), F.lit("")) if strip_percent else q
+    wild = plain.contains("_") if strip_percent else (plain.contains("_") | plain.contains("%"))
+    return F.when(wild, F.like(fold(value), like_pattern(q, strip_percent))).otherwise(
+        F.instr(fold(value), fold(plain)) > 0)
 
 
 def epoch_micros(ts: str | Column) -> Column:

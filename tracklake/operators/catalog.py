@@ -197,35 +197,105 @@ def resolve_videos(requests: DataFrame, songs: DataFrame) -> DataFrame:
     wildcards. Titles are matched against the same user's songs only.
     """
     reqs = requests.select("request_id", "user_id", "title")
-    cands = reqs.filter(F.col("title").isNotNull()).join(
-        songs.select("user_id", "song_id", "display_name", "videoid"), "user_id")
+    # Each distinct (user, title) is resolved once, then fanned out to its requests.
+    asked = reqs.select("user_id", "title").filter(F.col("title").isNotNull()).distinct()
+    cands = asked.join(songs.select("user_id", "song_id", "display_name", "videoid"), "user_id")
     hits = cands.filter(contains_like("display_name", F.col("title"), strip_percent=False))
-    first = hits.groupBy("request_id").agg(F.min_by("videoid", "song_id").alias("videoid"))
-    return reqs.join(first, "request_id", "left").select(
+    first = hits.groupBy("user_id", "title").agg(F.min_by("videoid", "song_id").alias("videoid"))
+    return reqs.join(first, ["user_id", "title"], "left").select(
         "request_id", "user_id", "title", "videoid",
         F.coalesce(F.col("videoid").isNotNull() & (F.col("videoid") != ""), F.lit(False))
         .alias("resolved"))
 
 
-def flatten_tree(docs: DataFrame, child_field: str, max_depth: int) -> DataFrame:
+def flatten_tree(docs: DataFrame, child_field: str, max_depth: int,
+                 keep: list[str] | None = None) -> DataFrame:
     """Nested tree documents → adjacency rows (node_id, parent_id, sibling, depth, name).
 
-    Each document is a root node struct column set (node_id, name, and a
-    child array named `child_field` of the same shape) nested up to
-    `max_depth` levels below the root. One posexplode per level keeps the
-    sibling index; the levels are unioned. Roots have a null parent and
-    are numbered by the `sibling` column of the documents.
+    Each document row is a root node (node_id, name, sibling and a child
+    array named `child_field` of nodes of the same shape), nested up to
+    `max_depth` levels below the root. One posexplode per level gives the
+    sibling index; the levels are unioned. Roots have a null parent. Columns
+    named in `keep` (such as the tree name) are carried to every row.
     """
-    level = docs.select("node_id", F.lit(None).cast("string").alias("parent_id"),
+    keep = list(keep or [])
+    level = docs.select(*keep, "node_id", F.lit(None).cast("string").alias("parent_id"),
                         F.col("sibling").cast("int").alias("sibling"), F.lit(0).alias("depth"),
                         "name", F.col(child_field).alias("_kids"))
     out = level.drop("_kids")
     for depth in range(1, max_depth + 1):
         kids = F.col(f"_n.{child_field}") if depth < max_depth else F.lit(None)
-        level = level.select(F.col("node_id").alias("_parent"),
+        level = level.select(*keep, F.col("node_id").alias("_parent"),
                              F.posexplode("_kids").alias("_i", "_n")).select(
-            F.col("_n.node_id").alias("node_id"), F.col("_parent").alias("parent_id"),
+            *keep, F.col("_n.node_id").alias("node_id"), F.col("_parent").alias("parent_id"),
             F.col("_i").cast("int").alias("sibling"), F.lit(depth).alias("depth"),
             F.col("_n.name").alias("name"), kids.alias("_kids"))
         out = out.unionByName(level.drop("_kids"))
     return out
+
+
+# Suggestion types that become folders; others are dropped.
+ALBUM_SUGGESTION, RADIO_SUGGESTION = "1", "3"
+# Seed fields of a suggested radio station, in the service's names, with their seed types.
+_RADIO_SEEDS = [("trackLockerId", 1), ("trackId", 2), ("artistId", 3), ("albumId", 4),
+                ("genreId", 5), ("playlistShareToken", 8), ("curatedStationId", 9)]
+
+
+def flatten_suggestions(items: DataFrame) -> DataFrame:
+    """Personalized suggestions as folders: albums and radio stations, others dropped.
+
+    `items` has user_id, pos, type, suggestion_text, images and the album or
+    radio_station payload. Albums become 'title (reason)' folders with their
+    album id; radio stations become 'Radio title (reason)' with the kind and
+    id of their first seed.
+    """
+    reason = F.col("suggestion_text")
+    image = F.coalesce(first_url("images"), F.lit(""))
+    seed = F.get(F.col("radio_station.id.seeds"), 0)
+    seed_type = F.lit(None).cast("int")
+    seed_id = F.lit(None).cast("string")
+    for name, code in _RADIO_SEEDS:
+        present = seed.getField(name).isNotNull()
+        seed_type = F.when(present, F.lit(code)).otherwise(seed_type)
+        seed_id = F.when(present, seed.getField(name)).otherwise(seed_id)
+    album = items.filter(F.col("type") == ALBUM_SUGGESTION).select(
+        "user_id", "pos", F.lit("album").alias("kind"),
+        F.concat(F.col("album.title"), F.lit(" ("), reason, F.lit(")")).alias("name"),
+        F.col("album.artist_name").alias("artist"),
+        F.col("album.id.metajamCompactKey").alias("album_id"),
+        F.lit(None).cast("int").alias("seed_type"), F.lit(None).cast("string").alias("seed_id"),
+        image.alias("image"))
+    radio = items.filter(F.col("type") == RADIO_SUGGESTION).select(
+        "user_id", "pos", F.lit("station").alias("kind"),
+        F.concat(F.lit("Radio "), F.col("radio_station.title"), F.lit(" ("), reason, F.lit(")"))
+        .alias("name"),
+        F.lit(None).cast("string").alias("artist"), F.lit(None).cast("string").alias("album_id"),
+        seed_type.alias("seed_type"), seed_id.alias("seed_id"), image.alias("image"))
+    return album.unionByName(radio)
+
+
+# Hit lists of a store search response, by cluster type.
+HIT_LISTS = [("1", "song_hits"), ("2", "artist_hits"), ("3", "album_hits"),
+             ("4", "playlist_hits"), ("5", "genre_hits"), ("6", "station_hits"),
+             ("7", "situation_hits"), ("8", "video_hits"), ("9", "podcast_hits")]
+
+
+def search_hits(responses: DataFrame, key: str = "query") -> DataFrame:
+    """Regroup search response clusters into the nine typed hit lists, keeping result order.
+
+    `responses` has `key` and clusterDetail (clusters of a type with their
+    entries). Entries of clusters of one type are concatenated in cluster
+    order; every response gets all nine lists, empty ones included.
+    """
+    entries = responses.select(key, F.posexplode("clusterDetail").alias("_c", "cl")).select(
+        key, "_c", F.col("cl.cluster.type").alias("_type"),
+        F.posexplode("cl.entries").alias("_e", "hit"))
+    grouped = entries.groupBy(key, "_type").agg(
+        F.sort_array(F.collect_list(F.struct("_c", "_e", "hit"))).alias("_h"))
+    lists = F.array(*[F.struct(F.lit(t).alias("_type"), F.lit(n).alias("list")) for t, n in HIT_LISTS])
+    every = responses.select(key, F.explode(lists).alias("_l")).select(key, "_l._type", "_l.list")
+    hit_type = entries.schema["hit"].dataType
+    return every.join(grouped, [key, "_type"], "left").select(
+        key, "list",
+        F.coalesce(F.transform("_h", lambda x: x["hit"]),
+                   F.array().cast(f"array<{hit_type.simpleString()}>")).alias("hits"))

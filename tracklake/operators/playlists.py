@@ -9,9 +9,7 @@ belong to a kept playlist of the same user. Entry order is the 20-digit
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.exprs import int_value
@@ -177,42 +175,41 @@ def shared_playlist_contents(playlist_feed: DataFrame, entry_feed: DataFrame,
     )
 
 
-def _fewest_moves(pdf: pd.DataFrame) -> pd.DataFrame:
-    """n entries minus the longest strictly increasing run of creation ranks in current order."""
-    ranks = pdf.sort_values(["absolute_position", "entry_id"])["before_rank"].to_numpy()
-    tails: list[int] = []
-    for r in ranks:
-        i = int(np.searchsorted(tails, r, side="left"))
-        if i == len(tails):
-            tails.append(int(r))
-        else:
-            tails[i] = int(r)
-    return pd.DataFrame({
-        "user_id": [pdf["user_id"].iloc[0]],
-        "playlist_id": [pdf["playlist_id"].iloc[0]],
-        "n_entries": [len(ranks)],
-        "n_moves": [len(ranks) - len(tails)],
-    })
+def longest_increasing_run(ranks: Column) -> Column:
+    """Length of a longest strictly increasing subsequence of an int array.
+
+    Patience sorting as one `aggregate`: `tails[i]` is the smallest tail of
+    an increasing run of length i + 1; each value replaces the first tail
+    not below it, or extends the list. Runs on the JVM; quadratic in the
+    array length, which the service's entry limit bounds.
+    """
+    def step(tails: Column, x: Column) -> Column:
+        below = F.size(F.filter(tails, lambda y: y < x))
+        return F.when(below == F.size(tails), F.concat(tails, F.array(x))).otherwise(
+            F.transform(tails, lambda y, i: F.when(i == below, x).otherwise(y)))
+
+    return F.size(F.aggregate(ranks, F.array().cast("array<int>"), step))
 
 
 def playlist_moves(playlists: DataFrame, entries: DataFrame) -> DataFrame:
     """Fewest entry moves that turn each playlist's creation order into its current order.
 
-    Creation ranks come from a window per playlist; the longest increasing
-    subsequence, which needs the whole sequence, runs per playlist in pandas.
-    Playlists are bounded by the service's entry limit.
+    Creation ranks come from a window per playlist; the current order is a
+    sorted list per playlist, and the longest increasing run of creation
+    ranks in it is computed by an array aggregate.
     """
     from pyspark.sql import Window
 
     before = Window.partitionBy("user_id", "playlist_id").orderBy(
         int_value("creation_timestamp").asc_nulls_first(), F.col("id"))
     ranked = entries.select(
-        "user_id", "playlist_id", F.col("id").alias("entry_id"), "absolute_position",
-        F.row_number().over(before).alias("before_rank"),
-    )
-    moves = ranked.groupBy("user_id", "playlist_id").applyInPandas(
-        _fewest_moves, "user_id bigint, playlist_id string, n_entries bigint, n_moves bigint"
-    )
+        "user_id", "playlist_id", F.struct("absolute_position", "id",
+                                           F.row_number().over(before).alias("r")).alias("_e"))
+    per_list = ranked.groupBy("user_id", "playlist_id").agg(
+        F.transform(F.sort_array(F.collect_list("_e")), lambda e: e["r"]).alias("_ranks"))
+    moves = per_list.select(
+        "user_id", "playlist_id", F.size("_ranks").cast("bigint").alias("n_entries"),
+        (F.size("_ranks") - longest_increasing_run(F.col("_ranks"))).cast("bigint").alias("n_moves"))
     return (
         playlists.select("user_id", F.col("id").alias("playlist_id"))
         .join(moves, ["user_id", "playlist_id"], "left")

@@ -138,18 +138,21 @@ def federated_search(songs: DataFrame, store: DataFrame, requests: DataFrame,
     and tracks; the store part of each is catalog_search cut at n.
     """
     reqs = requests.select("request_id", "user_id", "q")
-    rows = reqs.join(songs, "user_id")
-    by = ["request_id"]
+    # Each distinct (user, query) is searched once, then fanned out to its requests.
+    asked = reqs.select("user_id", "q").filter(F.col("q").isNotNull()).distinct()
+    rows = asked.join(songs, "user_id")
+    by = ["user_id", "q"]
     q = F.col("q")
     local = [
-        _artist_hits(rows, by, q, n).select("request_id", F.lit("artists").alias("section"),
+        _artist_hits(rows, by, q, n).select(*by, F.lit("artists").alias("section"),
                                              "pos", F.lit(None).cast("string").alias("id"), "name"),
-        _album_hits(rows, by, q, n).select("request_id", F.lit("albums").alias("section"),
+        _album_hits(rows, by, q, n).select(*by, F.lit("albums").alias("section"),
                                             "pos", F.lit(None).cast("string").alias("id"), "name"),
-        _track_hits(rows, by, q, n).select("request_id", F.lit("tracks").alias("section"),
+        _track_hits(rows, by, q, n).select(*by, F.lit("tracks").alias("section"),
                                             "pos", F.col("song_id").alias("id"),
                                             F.col("display_name").alias("name")),
     ]
+    local = [reqs.join(part, by).drop("user_id", "q") for part in local]
     local_hits = local[0].unionByName(local[1]).unionByName(local[2]).withColumn(
         "source", F.lit("local"))
     sections = F.create_map(F.lit("artist"), F.lit("artists"), F.lit("album"), F.lit("albums"),
