@@ -1,6 +1,6 @@
 """Local catalog search, store catalog search and the merged search of a request.
 
-Local search follows SQL LIKE as the catalog always did: ASCII letters match
+Local search uses SQL LIKE semantics: ASCII letters match
 ignoring case, '_' matches any one character, '%' is removed from the query.
 Store search is token based: every query token must equal a token of the name.
 

@@ -17,7 +17,7 @@ from tracklake.plans.common import (
 from tracklake.session import new_run_dir
 from tracklake.sources import snapshots
 
-# Reference time of the recents feed: 2026-07-01T00:00:00Z in epoch µs.
+# Point in time of the recents feed: 2026-07-01T00:00:00Z in epoch µs.
 RECENTS_AS_OF = 1782864000000000
 
 
