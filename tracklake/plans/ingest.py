@@ -18,20 +18,24 @@ SINCE_MARK = 1767225600000000
 
 
 def load_library(spark: SparkSession, records: DataFrame, out_dir: str) -> str:
-    """Write the catalog, the per-user load stats and the artist cache; publish the catalog last."""
+    """Write the catalog, the per-user load stats and the artist cache; publish the catalog last.
+
+    The catalog is written once; the stats are counted from the written files,
+    and the catalog becomes visible to readers only after both side tables.
+    """
     catalog = ingest.library_snapshot(records, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
     artists = ingest.extract_artists(records)
     loaded_at = dt.datetime.now(dt.timezone.utc)
     snapshot = loaded_at.strftime("%Y%m%dT%H%M%S%f")
-    staged = os.path.join(out_dir, "staging", snapshot)
-    catalog.write.mode("overwrite").parquet(staged)
-    written = spark.read.schema(catalog.schema).parquet(staged)
+    catalog_dir = os.path.join(out_dir, "song_catalog")
+    path = snapshots.write_snapshot(catalog, catalog_dir, snapshot)
+    written = spark.read.schema(catalog.schema).parquet(path)
     stats = written.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_songs")).withColumn(
         "loaded_at", F.lit(loaded_at)
     )
     snapshots.publish(artists, os.path.join(out_dir, "artists"), snapshot)
     snapshots.publish(stats, os.path.join(out_dir, "load_stats"), snapshot)
-    return snapshots.publish(written, os.path.join(out_dir, "song_catalog"), snapshot)
+    return snapshots.mark_published(spark, catalog_dir, snapshot, path)
 
 
 def library_snapshot_load(spark: SparkSession, root: str) -> DataFrame:

@@ -30,11 +30,16 @@ def published_log(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-def publish(df: DataFrame, table_dir: str, snapshot: str, batch_id: int | None = None) -> str:
-    """Write df as snapshot `snapshot` of the table, then record it as published."""
-    spark = df.sparkSession
+def write_snapshot(df: DataFrame, table_dir: str, snapshot: str) -> str:
+    """Write df as snapshot `snapshot` of the table without publishing it yet."""
     path = os.path.join(table_dir, "snapshots", snapshot)
     df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def mark_published(spark: SparkSession, table_dir: str, snapshot: str, path: str,
+                   batch_id: int | None = None) -> str:
+    """Record a written snapshot as the table's newest version."""
     entry = spark.createDataFrame(
         [(snapshot, path, dt.datetime.now(dt.timezone.utc), batch_id)], _LOG_SCHEMA
     )
@@ -42,6 +47,12 @@ def publish(df: DataFrame, table_dir: str, snapshot: str, batch_id: int | None =
     return path
 
 
+def publish(df: DataFrame, table_dir: str, snapshot: str, batch_id: int | None = None) -> str:
+    """Write df as snapshot `snapshot` of the table, then record it as published."""
+    path = write_snapshot(df, table_dir, snapshot)
+    return mark_published(df.sparkSession, table_dir, snapshot, path, batch_id)
+
+
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest published snapshot, or None before the first publish."""
     last = (
