@@ -74,3 +74,8 @@ def request_log_parse(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(out, "requests")
     parsed.write.mode("overwrite").parquet(path)
     return spark.read.schema(parsed.schema).parquet(path)
+
+
+def artist_cache(spark: SparkSession, root: str) -> DataFrame:
+    """First artist id → artist art of its latest track record: the cache art enrichment reads."""
+    return ingest.extract_artists(table(spark, root, "track_feed"))

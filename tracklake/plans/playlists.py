@@ -53,14 +53,7 @@ def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed:
         table_ = playlists.replace_playlists(current_playlists, table_, users)
     if current_entries is not None:
         entries_ = playlists.replace_playlists(current_entries, entries_, users)
-    carried = latest(
-        en.filter(F.col("track").isNotNull())
-        .withColumn("_sid", F.coalesce("track.store_id", "track_id"))
-        .withColumn("_mod", int_value("last_modified_timestamp")),
-        ["user_id", "_sid"], ["_mod", "page", "slot"],
-    ).drop("_sid", "_mod")
-    embedded = ingest.embedded_tracks(carried, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
-    catalog = maintenance.upsert_rows(catalog, embedded, ["user_id", "song_id"])
+    catalog = maintenance.upsert_rows(catalog, embedded_rows(en), ["user_id", "song_id"])
     return (
         snapshots.publish(table_, os.path.join(out_dir, "playlists"), snapshot, batch_id),
         snapshots.publish(entries_, os.path.join(out_dir, "entries"), snapshot, batch_id),
@@ -68,6 +61,23 @@ def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed:
     )
 
 
+def embedded_rows(entries: DataFrame) -> DataFrame:
+    """Catalog rows of the store tracks carried in kept entries, the latest entry per song winning."""
+    carried = latest(
+        entries.filter(F.col("track").isNotNull())
+        .withColumn("_sid", F.coalesce("track.store_id", "track_id"))
+        .withColumn("_mod", int_value("last_modified_timestamp")),
+        ["user_id", "_sid"], ["_mod", "page", "slot"],
+    ).drop("_sid", "_mod")
+    return ingest.embedded_tracks(carried, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
+
+
+def embedded_store_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Type-7 catalog rows that a playlist reload adds for store tracks inside kept entries."""
+    _, en = kept(spark, root)
+    return embedded_rows(en)
+
+
 def playlist_reload(spark: SparkSession, root: str) -> DataFrame:
     """Full reload of every user's playlists; returns the published playlists table."""
     out = new_run_dir(spark, "playlist-reload")

@@ -8,13 +8,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for epoch conversions, adaptive execution
-# for skewed joins and partition coalescing, and no web UI.
+# Settings every job relies on: UTC for epoch conversions; adaptive execution
+# for skewed joins, runtime broadcast of sides measured small, and partition
+# coalescing towards 128 MB; file splits of 256 MB; streaming state in RocksDB,
+# off the JVM heap; and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
