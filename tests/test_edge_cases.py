@@ -223,3 +223,23 @@ def test_empty_mutation_batch_leaves_tables_unchanged(spark):
     none = spark.createDataFrame([], table_schema("mutation_log"))
     assert maintenance.apply_ratings(cat, none).collect() == cat.collect()
     assert maintenance.delete_songs(cat, none).count() == 1
+
+
+def test_upsert_artists_replaces_art_of_artists_in_the_batch(spark):
+    artists = spark.createDataFrame([("A1", "old"), ("A2", "keep")], "artist_id string, artistart string")
+    feed = rows_of(spark, "track_feed", [
+        track(id="s1", artist_id=["A1"], artist_art_ref=[{"url": "new"}]),
+        track(id="s2", artist_id=["A3"], artist_art_ref=[], slot=1),
+    ])
+    got = {r["artist_id"]: r["artistart"] for r in maintenance.upsert_artists(artists, feed).collect()}
+    assert got == {"A1": "new", "A2": "keep"}
+
+
+def test_episode_lookup_by_id(spark):
+    from tracklake.operators.catalog import episodes_by_id
+
+    eps = rows_of(spark, "podcast_episodes", [
+        {"episode_id": "D1", "series_id": "I1", "series_title": "s", "title": "a"},
+        {"episode_id": "D2", "series_id": "I1", "series_title": "s", "title": "b"}])
+    ids = spark.createDataFrame([("D2",), ("D9",), ("D2",)], "episode_id string")
+    assert [r["episode_id"] for r in episodes_by_id(eps, ids).collect()] == ["D2"]

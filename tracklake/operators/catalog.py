@@ -127,6 +127,11 @@ def podcast_episodes(prefs: DataFrame, episodes: DataFrame, max_episodes: int =
     )
 
 
+def episodes_by_id(episodes: DataFrame, ids: DataFrame) -> DataFrame:
+    """Episodes looked up by id (`ids` has episode_id); unknown ids give no rows."""
+    return episodes.join(ids.select("episode_id").distinct(), "episode_id", "left_semi")
+
+
 # Seed types a station list shows, with the kind shown and the seed field holding the id.
 LISTED_SEEDS = [(2, "track", "track_id"), (3, "artist", "artist_id"), (5, "genre", "genre_id"),
                 (9, "curated", "curated_station_id")]

@@ -33,6 +33,13 @@ def upsert_rows(current: DataFrame, rows: DataFrame, keys: list[str]) -> DataFra
         rows.select(*current.columns))
 
 
+def upsert_artists(artists: DataFrame, records: DataFrame) -> DataFrame:
+    """Artist art cache after a batch of track records: an artist's latest record replaces its art."""
+    from tracklake.operators.ingest import extract_artists
+
+    return upsert_rows(artists, extract_artists(records), ["artist_id"])
+
+
 def upsert_songs(songs: DataFrame, records: DataFrame, default_albumart: str,
                  default_artistart: str, apply_deletes: bool = False) -> DataFrame:
     """Apply track records to the catalog by whole-row replacement, latest record winning.

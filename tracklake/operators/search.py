@@ -74,10 +74,6 @@ def search_history(parsed: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(searches, ["user_id"], order, n).select("user_id", "pos", "query", "ts")
 
 
-# Store search hit types and the store fields they are named and keyed by.
-STORE_HIT_TYPES = ("track", "album", "artist")
-
-
 def tokens(c: str | Column) -> Column:
     """Maximal runs of letters and digits after Unicode lower-casing."""
     c = F.col(c) if isinstance(c, str) else c
@@ -91,14 +87,12 @@ def store_items(store: DataFrame) -> DataFrame:
     """
     tracks = store.select(F.lit("track").alias("type"), F.col("store_id").alias("id"),
                           F.col("title").alias("name"))
-    first = F.min_by
-
-    albums = store.groupBy("album_id").agg(first("album", "store_id").alias("name")).select(
+    albums = store.groupBy("album_id").agg(F.min_by("album", "store_id").alias("name")).select(
         F.lit("album").alias("type"), F.col("album_id").alias("id"), "name")
     artists = (
         store.withColumn("_artist_id", F.get("artist_id", 0))
         .filter(F.col("_artist_id").isNotNull())
-        .groupBy("_artist_id").agg(first("artist", "store_id").alias("name"))
+        .groupBy("_artist_id").agg(F.min_by("artist", "store_id").alias("name"))
         .select(F.lit("artist").alias("type"), F.col("_artist_id").alias("id"), "name")
     )
     return tracks.unionByName(albums).unionByName(artists)
