@@ -3,9 +3,10 @@
 Both feeds are read as file streams and unioned into one stream of
 envelopes (feed name, user, record as JSON), so one micro-batch sees both.
 Each batch first stores its raw records under a folder named after the batch
-id (rewritten, not duplicated, if the batch is replayed), then rebuilds every
-touched user's playlists and entries from all of that user's records seen so
-far, and publishes new snapshots. Users not in the batch keep their rows.
+id (rewritten, not duplicated, if the batch is replayed), sorted by a hash
+bucket of the user, then rebuilds every touched user's playlists and entries
+from all of that user's records seen so far, skipping row groups of untouched
+buckets, and publishes new snapshots. Users not in the batch keep their rows.
 The final state equals a full reload of the same feeds, whatever the batch
 boundaries, arrival order, replays or restarts.
 """
@@ -22,6 +23,13 @@ from tracklake.functions.schemas import table_schema
 from tracklake.sources import snapshots
 
 _FEEDS = ("playlist_feed", "entry_feed")
+# Stored records carry a hash bucket of the user and are sorted by it in every
+# file, so reading the buckets a batch touched skips the other row groups.
+BUCKETS = 256
+
+
+def user_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
 
 
 def envelopes(playlist_stream: DataFrame, entry_stream: DataFrame) -> DataFrame:
@@ -32,14 +40,16 @@ def envelopes(playlist_stream: DataFrame, entry_stream: DataFrame) -> DataFrame:
     return wrap(playlist_stream, "playlist_feed").unionByName(wrap(entry_stream, "entry_feed"))
 
 
-def _records(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+def _records(spark: SparkSession, out_dir: str, feed: str, buckets: list[int]) -> DataFrame:
+    """All stored records of one feed in the given user buckets (a filter pushed to the scan)."""
     path = os.path.join(out_dir, "records", feed)
     schema = table_schema(feed)
     try:
-        raw = spark.read.schema("record string, user_id bigint, batch bigint").parquet(path)
+        raw = spark.read.schema("record string, user_id bigint, batch bigint, bucket int").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     # A batch replayed after a failure rewrote its own folder, so each record is stored once.
+    raw = raw.filter(F.col("bucket").isin(buckets))
     return raw.select(F.from_json("record", schema).alias("r")).select("r.*")
 
 
@@ -58,15 +68,16 @@ def start_playlist_sync(spark: SparkSession, playlist_stream: DataFrame, entry_s
         done = snapshots.published_batches(session, os.path.join(out_dir, "playlists"))
         if batch_id in done:
             return
-        batch_df = batch_df.persist()
+        batch_df = batch_df.withColumn("bucket", user_bucket()).persist()
         for feed in _FEEDS:
-            (batch_df.filter(F.col("feed") == feed).select("record", "user_id")
-             .withColumn("batch", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite")
+            (batch_df.filter(F.col("feed") == feed).select("record", "user_id", "bucket")
+             .sortWithinPartitions("bucket").write.mode("overwrite")
              .parquet(os.path.join(out_dir, "records", feed, f"batch={batch_id}")))
         users = batch_df.select("user_id").distinct()
-        pl = _records(session, out_dir, "playlist_feed").join(users, "user_id", "left_semi")
-        en = _records(session, out_dir, "entry_feed").join(users, "user_id", "left_semi")
+        # At most BUCKETS small integers come back to the driver.
+        buckets = [r["bucket"] for r in batch_df.select("bucket").distinct().collect()]
+        pl = _records(session, out_dir, "playlist_feed", buckets).join(users, "user_id", "left_semi")
+        en = _records(session, out_dir, "entry_feed", buckets).join(users, "user_id", "left_semi")
         def current(name: str) -> DataFrame | None:
             path = snapshots.current_path(session, os.path.join(out_dir, name))
             return session.read.parquet(path) if path else None
