@@ -21,6 +21,7 @@ _INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -55,6 +56,7 @@ def first_url(c: str | Column) -> Column:
 
 
 def non_empty(c: str | Column) -> Column:
+    """True for a non-null value longer than zero characters."""
     c = col(c)
     return c.isNotNull() & (F.length(c) > 0)
 
@@ -120,4 +122,5 @@ def contains_like(value: str | Column, q: str | Column, strip_percent: bool = Tr
 
 
 def epoch_micros(ts: str | Column) -> Column:
+    """Epoch microseconds of a timestamp."""
     return F.unix_micros(col(ts))

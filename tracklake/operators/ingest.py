@@ -24,6 +24,7 @@ def record_order() -> list[Column]:
 
 
 def track_song_id() -> Column:
+    """A track record's song id: its id, else store id, else track id."""
     return F.coalesce(F.col("id"), F.col("store_id"), F.col("track_id"))
 
 
@@ -83,6 +84,7 @@ def latest_tracks(records: DataFrame) -> DataFrame:
 
 
 def is_deleted() -> Column:
+    """The record's tombstone flag, with null meaning not deleted."""
     return F.coalesce(F.col("deleted"), F.lit(False))
 
 

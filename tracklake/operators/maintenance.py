@@ -24,6 +24,7 @@ ADDED_FROM_STORE_TYPE = 8
 
 
 def mutation_order() -> Column:
+    """The order mutations apply in: sent time, batch, sequence."""
     return F.struct(*[F.col(c) for c in ORDER])
 
 
@@ -173,6 +174,7 @@ def edit_playlists(playlists: DataFrame, mutations: DataFrame) -> DataFrame:
 
 
 def deleted_playlist_ids(mutations: DataFrame) -> DataFrame:
+    """(user_id, playlist_id) named by acknowledged playlist deletes."""
     return acknowledged(mutations, "playlist", "delete").select(
         "user_id", field("id").alias("playlist_id")).filter(F.col("playlist_id").isNotNull())
 
@@ -312,6 +314,7 @@ def station_seed_id() -> Column:
 
 
 def existing_stations(station_feed: DataFrame) -> DataFrame:
+    """Live stations with their seed type and seed id."""
     return station_feed.filter(F.col("id").isNotNull() & ~is_deleted()).select(
         "user_id", F.col("id").alias("station_id"), F.col("seed.seed_type").alias("seed_type"),
         station_seed_id().alias("seed_id"), "name")
@@ -347,6 +350,7 @@ def create_stations(station_feed: DataFrame, mutations: DataFrame) -> DataFrame:
 
 
 def delete_stations(station_feed: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Live stations after acknowledged station deletes."""
     gone = acknowledged(mutations, "station", "delete").select(
         "user_id", field("id").alias("station_id")).filter(F.col("station_id").isNotNull())
     return existing_stations(station_feed).join(gone, ["user_id", "station_id"], "left_anti").select(

@@ -49,10 +49,12 @@ def entries_of(entries: DataFrame, playlists: DataFrame) -> DataFrame:
 
 
 def kept_entries(entry_feed: DataFrame, playlist_feed: DataFrame) -> DataFrame:
+    """Kept entries of kept playlists, rebuilt from both feeds."""
     return entries_of(latest_entries(entry_feed), kept_playlists(playlist_feed))
 
 
 def entry_order() -> list:
+    """Order of entries in a playlist: position text, then entry id."""
     return [F.col("absolute_position"), F.col("entry_id")]
 
 
@@ -224,6 +226,7 @@ ARTIST_SEED = 3
 
 
 def live_stations(station_feed: DataFrame) -> DataFrame:
+    """Station records with an id that are not deleted."""
     return station_feed.filter(F.col("id").isNotNull() & ~is_deleted())
 
 

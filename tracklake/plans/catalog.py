@@ -13,40 +13,48 @@ BROWSE_TREE = "station_category"
 
 
 def album_info(spark: SparkSession, root: str) -> DataFrame:
+    """Every store album with its details and its tracks in disc and track order."""
     return catalog.album_info(table(spark, root, "store_tracks"))
 
 
 def artist_info(spark: SparkSession, root: str) -> DataFrame:
+    """Every store artist with albums, five top tracks and five related artists."""
     store, plays = table(spark, root, "store_tracks"), table(spark, root, "play_log")
     return catalog.artist_info(store, discovery.artist_top_tracks(plays, store, 5),
                                discovery.related_artists(plays, store, 5))
 
 
 def browse_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Root nodes of the station category tree with a has-children flag."""
     return catalog.browse_tree(table(spark, root, "browse_nodes"), BROWSE_TREE)
 
 
 def podcast_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's subscribed series with up to 50 newest episodes."""
     return catalog.podcast_episodes(table(spark, root, "podcast_prefs"),
                                     table(spark, root, "podcast_episodes"))
 
 
 def list_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's live stations with the decoded seed and one image."""
     return catalog.list_stations(table(spark, root, "station_feed"))
 
 
 def lookup_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata of every played song: from the user's catalog, else the store."""
     return catalog.lookup_songs(table(spark, root, "play_log"), table(spark, root, "song_catalog"),
                                 table(spark, root, "store_tracks"), DEFAULT_ALBUM_ART,
                                 DEFAULT_ARTIST_ART)
 
 
 def enrich_artist_art(spark: SparkSession, root: str) -> DataFrame:
+    """Artist art for every store track, filled from cache and store."""
     return catalog.enrich_artist_art(table(spark, root, "store_tracks"),
                                      table(spark, root, "track_feed"), DEFAULT_ARTIST_ART)
 
 
 def resolve_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Video id for the title of every play-song request."""
     parsed = parse_requests(table(spark, root, "request_log"))
     reqs = parsed.filter(F.col("action") == "play_song").dropDuplicates(["request_id"]).select(
         "request_id", "user_id", F.col("params")["title"].alias("title"))

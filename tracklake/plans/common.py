@@ -16,4 +16,5 @@ SEED = 7
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one stored table under `root` with its declared schema."""
     return read_table(spark, root, name)

@@ -46,11 +46,13 @@ def library_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store tracks as catalog rows of type 7."""
     return ingest.store_songs(table(spark, root, "store_tracks"), DEFAULT_ALBUM_ART,
                               DEFAULT_ARTIST_ART)
 
 
 def changes_since(spark: SparkSession, root: str) -> DataFrame:
+    """Track records modified at or after the sync mark."""
     return ingest.changes_since(table(spark, root, "track_feed"), SINCE_MARK)
 
 

@@ -27,6 +27,7 @@ def _playlists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog after replacing songs with their latest track records."""
     return maintenance.upsert_songs(table(spark, root, "song_catalog"),
                                     table(spark, root, "track_feed"),
                                     DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
@@ -53,6 +54,7 @@ def apply_play_batch(spark: SparkSession, songs: DataFrame, plays: DataFrame, ou
 
 
 def apply_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Play counts and last-played times after applying the play log once."""
     out = new_run_dir(spark, "apply-plays")
     path = apply_play_batch(spark, table(spark, root, "song_catalog"),
                             table(spark, root, "play_log"), out, "plays-0")
@@ -60,6 +62,7 @@ def apply_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings after applying acknowledged rating updates."""
     return maintenance.apply_ratings(table(spark, root, "song_catalog"),
                                      table(spark, root, "mutation_log")).select(
         "user_id", "song_id", "rating")
@@ -80,12 +83,14 @@ def add_store_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog after acknowledged song deletes."""
     return maintenance.delete_songs(table(spark, root, "song_catalog"),
                                     table(spark, root, "mutation_log")).select(
         "user_id", "song_id", "type", "display_name")
 
 
 def create_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Playlists after acknowledged creates."""
     return maintenance.create_playlists(_playlists(spark, root), table(spark, root, "mutation_log"))
 
 
@@ -108,38 +113,46 @@ def delete_playlists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries after acknowledged appends."""
     return maintenance.append_entries(_playlists(spark, root), _entries(spark, root),
                                       table(spark, root, "mutation_log"))
 
 
 def remove_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries after acknowledged entry deletes."""
     return maintenance.remove_entries(_entries(spark, root), table(spark, root, "mutation_log"))
 
 
 def reorder_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries after acknowledged moves, in order."""
     return maintenance.reorder_entries(_entries(spark, root), table(spark, root, "mutation_log"))
 
 
 def create_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations after acknowledged create-or-get requests."""
     return maintenance.create_stations(table(spark, root, "station_feed"),
                                        table(spark, root, "mutation_log")).select(
         "user_id", "station_id", "seed_type", "seed_id", "name", "created")
 
 
 def delete_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations after acknowledged deletes."""
     return maintenance.delete_stations(table(spark, root, "station_feed"),
                                        table(spark, root, "mutation_log"))
 
 
 def set_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Final podcast subscription state per user and series."""
     return maintenance.set_subscriptions(table(spark, root, "podcast_prefs"))
 
 
 def mutation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome counts and success of every mutation batch."""
     return maintenance.mutation_audit(table(spark, root, "mutation_log"))
 
 
 def play_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The play report of every (user, song) with plays."""
     return maintenance.play_reports(table(spark, root, "play_log"))
 
 

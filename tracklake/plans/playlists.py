@@ -29,6 +29,7 @@ def kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def playlist_state(spark: SparkSession, root: str) -> DataFrame:
+    """The playlists table a full reload builds, without writing it."""
     pl, en = kept(spark, root)
     return playlists.playlist_table(pl, en, table(spark, root, "song_catalog"),
                                     DEFAULT_PLAYLIST_ART)
@@ -90,19 +91,23 @@ def playlist_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's playlists by name."""
     return playlists.list_playlists(playlist_state(spark, root))
 
 
 def recent_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's 10 most recently used playlists."""
     return playlists.recent_playlists(playlist_state(spark, root))
 
 
 def playlist_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Known songs of every playlist in entry order."""
     _, en = kept(spark, root)
     return playlists.playlist_songs(en, table(spark, root, "song_catalog"))
 
 
 def playlist_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Every playlist with its entries nested in order."""
     pl, en = kept(spark, root)
     return playlists.playlist_contents(pl, en)
 
@@ -114,17 +119,20 @@ def share_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_playlist_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of the playlists behind the share tokens stations are seeded with."""
     return playlists.shared_playlist_contents(
         table(spark, root, "playlist_feed"), table(spark, root, "entry_feed"),
         share_tokens(spark, root))
 
 
 def playlist_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest entry moves from each playlist's creation order to its current order."""
     pl, en = kept(spark, root)
     return playlists.playlist_moves(pl, en)
 
 
 def recents_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's recent playlists and stations, newest use first."""
     return playlists.recents_feed(playlist_state(spark, root), table(spark, root, "station_feed"),
                                   RECENTS_AS_OF)
 

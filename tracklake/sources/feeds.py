@@ -24,11 +24,13 @@ _POSITION = ("user_id", "page", "slot")
 
 
 def camel(name: str) -> str:
+    """snake_case name to the service's camelCase."""
     head, *rest = name.split("_")
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
 
 
 def snake(name: str) -> str:
+    """camelCase name to snake_case."""
     return re.sub(r"(?<!^)(?=[A-Z])", "_", name).lower()
 
 
@@ -48,6 +50,7 @@ def record_schema(kind: str) -> StructType:
 
 
 def page_schema(kind: str) -> StructType:
+    """Declared schema of one exported page of a feed kind."""
     return StructType([
         StructField("user_id", table_schema("track_feed")["user_id"].dataType, True),
         StructField("page", table_schema("track_feed")["page"].dataType, True),

@@ -24,6 +24,7 @@ def _log_path(table_dir: str) -> str:
 
 
 def published_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's log of published snapshots; empty before the first."""
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(table_dir))
     except AnalysisException:
@@ -66,6 +67,7 @@ def current_path(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The newest published snapshot of a table, or an empty frame of `schema`."""
     path = current_path(spark, table_dir)
     if path is None:
         return spark.createDataFrame([], schema)

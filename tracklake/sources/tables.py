@@ -10,6 +10,7 @@ from tracklake.functions.schemas import table_schema
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table `name` under `root`."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -31,6 +31,7 @@ def running_counts(plays: DataFrame) -> DataFrame:
 
 
 def start_play_counts(plays_stream: DataFrame, out_dir: str, available_now: bool = True):
+    """Start the running play count stream of `plays_stream` writing under `out_dir`."""
     updates_dir = os.path.join(out_dir, "updates")
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:

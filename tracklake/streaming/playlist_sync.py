@@ -29,6 +29,7 @@ BUCKETS = 256
 
 
 def user_bucket() -> F.Column:
+    """Hash bucket of a row's user, 0 to BUCKETS - 1."""
     return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
 
 
