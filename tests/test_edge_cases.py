@@ -135,8 +135,9 @@ def test_unknown_song_skipped_and_cover_from_first_known(spark):
 
 def test_queue_from_a_start_song(spark):
     items = spark.createDataFrame(
-        [(1, "p", i + 1, f"e{i}", s) for i, s in enumerate(["a", "b", "a", "c"])],
-        "user_id bigint, playlist_id string, pos int, entry_id string, song_id string")
+        [(1, "p", f"{i:020d}", f"e{i}", s) for i, s in enumerate(["a", "b", "a", "c"])],
+        "user_id bigint, playlist_id string, absolute_position string, entry_id string, "
+        "song_id string")
     reqs = spark.createDataFrame([(7, 1, "p", None, "a"), (8, 1, "p", None, None),
                                   (9, 1, "p", "true", "zz")],
                                  "request_id bigint, user_id bigint, playlist_id string, "
