@@ -35,3 +35,16 @@ def test_page_without_data_is_empty(spark):
     with open(path, "w") as f:
         f.write('{"user_id": 1, "page": 0, "kind": "sj#trackList", "nextPageToken": "x"}\n')
     assert scan_feed(spark, path, "track").count() == 0
+
+
+def test_unknown_record_fields_are_reported(spark):
+    from tracklake.sources.feeds import unknown_fields
+
+    path = os.path.join(tempfile.mkdtemp(prefix="pages-"), "extra.json")
+    # A made-up page whose second record carries a field the schema does not declare.
+    with open(path, "w") as f:
+        f.write('{"user_id": 1, "page": 3, "kind": "sj#trackList", "data": {"items": ['
+                '{"id": "a", "title": "x"}, {"id": "b", "moodTag": "calm", "title": "y"}]}}\n')
+    got = [tuple(r) for r in unknown_fields(spark, path, "track").collect()]
+    assert got == [(1, 3, 1, "moodTag", "unknown", "calm")]
+    assert scan_feed(spark, path, "track").count() == 2

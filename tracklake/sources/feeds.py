@@ -111,3 +111,21 @@ def export_feed(records: DataFrame, path: str, kind: str) -> str:
                        F.struct(F.transform("_items", lambda x: x["r"]).alias("items")).alias("data"))
     out.write.mode("overwrite").json(path)
     return path
+
+
+def unknown_fields(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Record fields in exported pages that the declared record schema does not know.
+
+    Records are read as raw JSON text, so nothing is dropped on the way; each
+    unknown key gives one (user_id, page, slot, field, 'unknown', value) row.
+    """
+    known = F.array(*[F.lit(f.name) for f in record_schema(kind)])
+    pages = spark.read.schema(
+        "user_id bigint, page bigint, data struct<items:array<string>>").json(path)
+    items = pages.select("user_id", "page", F.posexplode("data.items").alias("slot", "raw"))
+    keys = F.filter(F.json_object_keys("raw"), lambda k: ~F.array_contains(known, k))
+    found = items.select("user_id", "page", F.col("slot").cast("int").alias("slot"), "raw",
+                         F.explode(keys).alias("field"))
+    return found.select(
+        "user_id", "page", "slot", "field", F.lit("unknown").alias("problem"),
+        F.expr("get_json_object(raw, concat('$.', field))").alias("value"))
