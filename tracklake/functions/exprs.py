@@ -124,3 +124,11 @@ def contains_like(value: str | Column, q: str | Column, strip_percent: bool = Tr
 def epoch_micros(ts: str | Column) -> Column:
     """Epoch microseconds of a timestamp."""
     return F.unix_micros(col(ts))
+
+
+def trigrams(c: str | Column) -> Column:
+    """Distinct three-character substrings of a value (empty for values under three characters)."""
+    c = col(c)
+    n = F.length(c)
+    starts = F.when(n >= 3, F.sequence(F.lit(1), n - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substr(c, i, F.lit(3))))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.exprs import contains_like, first_url, int_value
+from tracklake.functions.exprs import first_url, int_value
 from tracklake.operators.ingest import extract_artists, store_songs
 from tracklake.operators.maintenance import set_subscriptions
+from tracklake.operators.matching import contains_join
 from tracklake.operators.ordering import top_rows
 from tracklake.operators.playlists import live_stations
 
@@ -204,8 +205,9 @@ def resolve_videos(requests: DataFrame, songs: DataFrame) -> DataFrame:
     reqs = requests.select("request_id", "user_id", "title")
     # Each distinct (user, title) is resolved once, then fanned out to its requests.
     asked = reqs.select("user_id", "title").filter(F.col("title").isNotNull()).distinct()
-    cands = asked.join(songs.select("user_id", "song_id", "display_name", "videoid"), "user_id")
-    hits = cands.filter(contains_like("display_name", F.col("title"), strip_percent=False))
+    mine = songs.select("user_id", "song_id", "display_name", "videoid").join(
+        asked.select("user_id").distinct(), "user_id", "left_semi")
+    hits = contains_join(asked, mine, ["user_id"], "title", ["display_name"], strip_percent=False)
     first = hits.groupBy("user_id", "title").agg(F.min_by("videoid", "song_id").alias("videoid"))
     return reqs.join(first, ["user_id", "title"], "left").select(
         "request_id", "user_id", "title", "videoid",

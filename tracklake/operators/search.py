@@ -4,10 +4,9 @@ Local search uses SQL LIKE semantics: ASCII letters match
 ignoring case, '_' matches any one character, '%' is removed from the query.
 Store search is token based: every query token must equal a token of the name.
 
-Searches for many requests at once join requests with the songs of the same
-user. That join is keyed by user only, so a user with many songs and many
-searches is a hot key; adaptive execution's skew-join handling splits it
-into several tasks.
+Searches for many requests at once match each distinct (user, query) with
+that user's songs through `operators.matching.contains_join`, which checks
+only songs holding the query's rarest three-character piece.
 """
 
 from __future__ import annotations
@@ -16,18 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.exprs import contains_like
+from tracklake.operators.matching import contains_join
 from tracklake.operators.ordering import top_rows
 
 
-def _track_hits(rows: DataFrame, by: list[str], q: Column, n: int) -> DataFrame:
-    hits = rows.filter(contains_like("display_name", q))
+def _track_hits(rows: DataFrame, by: list[str], q: Column, n: int, matched: bool = False) -> DataFrame:
+    hits = rows if matched else rows.filter(contains_like("display_name", q))
     order = [F.col("display_name"), F.col("song_id")]
     return top_rows(hits, by, order, n)
 
 
-def _artist_hits(rows: DataFrame, by: list[str], q: Column, n: int) -> DataFrame:
+def _artist_hits(rows: DataFrame, by: list[str], q: Column, n: int, matched: bool = False) -> DataFrame:
     groups = (
-        rows.filter(contains_like("artist", q))
+        (rows if matched else rows.filter(contains_like("artist", q)))
         .groupBy(*by, "artist")
         .agg(F.max("artistart").alias("arturl"))
         .withColumnRenamed("artist", "name")
@@ -35,10 +35,10 @@ def _artist_hits(rows: DataFrame, by: list[str], q: Column, n: int) -> DataFrame
     return top_rows(groups, by, [F.col("name")], n)
 
 
-def _album_hits(rows: DataFrame, by: list[str], q: Column, n: int) -> DataFrame:
+def _album_hits(rows: DataFrame, by: list[str], q: Column, n: int, matched: bool = False) -> DataFrame:
     best = F.max_by(F.col("artistart"), F.struct("albumart", "song_id"))
     groups = (
-        rows.filter(contains_like("album", q) | contains_like("album_artist", q))
+        (rows if matched else rows.filter(contains_like("album", q) | contains_like("album_artist", q)))
         .groupBy(*by, "album", "artist")
         .agg(best.alias("artistart"), F.max("albumart").alias("albumart"))
         .withColumnRenamed("album", "name")
@@ -134,17 +134,23 @@ def federated_search(songs: DataFrame, store: DataFrame, requests: DataFrame,
     reqs = requests.select("request_id", "user_id", "q")
     # Each distinct (user, query) is searched once, then fanned out to its requests.
     asked = reqs.select("user_id", "q").filter(F.col("q").isNotNull()).distinct()
-    rows = asked.join(songs, "user_id")
+    mine = songs.join(asked.select("user_id").distinct(), "user_id", "left_semi")
     by = ["user_id", "q"]
     q = F.col("q")
+
+    def matches(fields: list[str]) -> DataFrame:
+        return contains_join(asked, mine, ["user_id"], "q", fields)
+
     local = [
-        _artist_hits(rows, by, q, n).select(*by, F.lit("artists").alias("section"),
-                                             "pos", F.lit(None).cast("string").alias("id"), "name"),
-        _album_hits(rows, by, q, n).select(*by, F.lit("albums").alias("section"),
-                                            "pos", F.lit(None).cast("string").alias("id"), "name"),
-        _track_hits(rows, by, q, n).select(*by, F.lit("tracks").alias("section"),
-                                            "pos", F.col("song_id").alias("id"),
-                                            F.col("display_name").alias("name")),
+        _artist_hits(matches(["artist"]), by, q, n, matched=True).select(
+            *by, F.lit("artists").alias("section"), "pos",
+            F.lit(None).cast("string").alias("id"), "name"),
+        _album_hits(matches(["album", "album_artist"]), by, q, n, matched=True).select(
+            *by, F.lit("albums").alias("section"), "pos",
+            F.lit(None).cast("string").alias("id"), "name"),
+        _track_hits(matches(["display_name"]), by, q, n, matched=True).select(
+            *by, F.lit("tracks").alias("section"), "pos", F.col("song_id").alias("id"),
+            F.col("display_name").alias("name")),
     ]
     local = [reqs.join(part, by).drop("user_id", "q") for part in local]
     local_hits = local[0].unionByName(local[1]).unionByName(local[2]).withColumn(
