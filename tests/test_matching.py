@@ -28,8 +28,9 @@ def test_contains_join_equals_full_comparison(spark):
     vdf = spark.createDataFrame(values, "user_id bigint, song_id string, name string")
     qdf = spark.createDataFrame(sorted(queries), "user_id bigint, q string")
     for strip in (True, False):
-        got = {(r["user_id"], r["q"], r["song_id"])
-               for r in contains_join(qdf, vdf, ["user_id"], "q", ["name"], strip).collect()}
         want = {(u, q, s) for u, q in queries for vu, s, name in values
                 if vu == u and like_contains(name, q, strip)}
-        assert got == want
+        for index_above in (0, 1000):  # every user through the index, then none
+            got = {(r["user_id"], r["q"], r["song_id"]) for r in contains_join(
+                qdf, vdf, ["user_id"], "q", ["name"], strip, index_above).collect()}
+            assert got == want
