@@ -22,7 +22,8 @@ def test_number_rows_matches_window_across_many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         df = _hot_group_rows(spark).repartition(7)
-        got = number_rows(df, ["g"], [F.col("v").desc(), F.col("k")])
+        # Groups over 100 rows take the range-sorted path, the others a window.
+        got = number_rows(df, ["g"], [F.col("v").desc(), F.col("k")], split_above=100)
         w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("k"))
         want = df.withColumn("pos", F.row_number().over(w))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -34,6 +35,14 @@ def test_number_rows_matches_window_across_many_partitions(spark):
             spark.conf.set(k, v)
 
 
+def test_number_rows_window_path_for_small_groups(spark):
+    df = _hot_group_rows(spark)
+    got = number_rows(df, ["g"], [F.col("k")])
+    w = Window.partitionBy("g").orderBy(F.col("k"))
+    want = df.withColumn("pos", F.row_number().over(w))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_top_rows_keeps_first_n_per_group(spark):
     df = _hot_group_rows(spark)
     got = top_rows(df, ["g"], [F.col("k")], 3)

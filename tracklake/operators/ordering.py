@@ -6,9 +6,10 @@ so no helper puts a whole group into one task:
 * `top_rows` keeps the first n rows per group with a ranking window; Spark
   plans it with a per-partition group limit before the shuffle, so a hot group
   sends at most n rows per input partition.
-* `number_rows` numbers every row of a group with a global range sort: the
-  rows of a hot group land in many range partitions, each numbered locally,
-  and a small table of per-partition counts turns local numbers into group
+* `number_rows` numbers every row of a group. Ordinary groups use a plain
+  window; groups above a size threshold use a global range sort instead:
+  their rows land in many range partitions, each numbered locally, and a
+  small table of per-partition counts turns local numbers into group
   positions.
 * `latest` keeps the last record per key with `max_by`, which Spark
   aggregates partially on the map side before shuffling.
@@ -38,11 +39,35 @@ def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], n: i
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
 
 
+# Groups with more rows than this are numbered with the range-sorted path.
+SPLIT_ABOVE = 1_000_000
+
+
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike],
-                name: str = "pos") -> DataFrame:
+                name: str = "pos", split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Number all rows of each group of `by` from 1 in `order`.
 
     `order` should end in a unique key so that positions are reproducible.
+    Groups up to `split_above` rows are numbered by a plain window per
+    group. Larger groups, such as one user holding a large share of a
+    table, are numbered by `_number_hot_rows`, which spreads a group over
+    many tasks. One small job finds out whether any group is that large.
+    """
+    keys = list(by)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.filter(F.col("_size") > split_above).select(*keys)
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(w))
+    small = df.join(hot, keys, "left_anti").withColumn(name, F.row_number().over(w))
+    big = _number_hot_rows(df.join(hot, keys, "left_semi"), keys, order, name)
+    return small.unionByName(big.select(*small.columns))
+
+
+def _number_hot_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike],
+                     name: str) -> DataFrame:
+    """Number rows of large groups with a global range sort.
+
     The rows are range-sorted on (by, order) and materialized once with a
     reliable checkpoint, so both the counting pass and the numbering pass see
     the same partitions even when a task is retried. Within a range partition
