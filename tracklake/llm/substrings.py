@@ -18,68 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import rolling
-from tracklake.llm.common import read_raw, saved, slices, unpacked, whole_rows
+from tracklake.llm.common import read_raw, saved, unpacked, whole_rows
+from tracklake.llm.passages import SEEDS, WINDOWS, passage_rows, seed_rows, words
 
 LENGTH = 13
 GRAM = 5
 
-SEEDS = "anchor long, context long, doc long, tag long, first int, last int"
-WINDOWS = "anchor long, passage long, doc long, tag long, first int, last int"
-
-
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix sums over the words of all texts, and the index of each word's text."""
-    data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
-    starts, _, codes = rolling.word_codes(data)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    return rolling.prefix_sums(codes), np.searchsorted(ends, starts, side="right")
-
-
-def _seeds(length: int, gram: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "tag"))
-            for row, texts in slices(batch):
-                sums, text = _words(texts)
-                valid = np.zeros(len(text), dtype=bool)
-                if len(text) >= length:
-                    valid[: len(text) - length + 1] = text[: len(text) - length + 1] == text[length - 1 :]
-                at, first, last = rolling.anchors(sums, valid, length, gram)
-                if not len(at):
-                    continue
-                begin = np.searchsorted(text, text[at])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rolling.window_hashes(sums, at, at + gram).view(np.int64)),
-                    pa.array(rolling.window_hashes(sums, first, last + length).view(np.int64)),
-                    pa.array(docs[row + text[at]]), pa.array(tags[row + text[at]]),
-                    pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)),
-                ], names=["anchor", "context", "doc", "tag", "first", "last"])
-    return find
-
-
-def _windows(length: int):
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, tags, seeds = (batch.column(c) for c in ("doc", "tag", "seeds"))
-            for row, texts in slices(batch):
-                sums, text = _words(texts)
-                part = seeds.slice(row, len(texts))
-                flat = part.flatten()
-                anchor, first, last = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                owner = np.repeat(np.arange(len(texts)), part.value_lengths().to_numpy(zero_copy_only=False))
-                count = last - first + 1
-                owner, anchor = np.repeat(owner, count), np.repeat(anchor, count)
-                start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-                at = np.searchsorted(text, owner) + start
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor),
-                    pa.array(rolling.window_hashes(sums, at, at + length).view(np.int64)),
-                    docs.take(pa.array(row + owner)), tags.take(pa.array(row + owner)),
-                    pa.array(start.astype(np.int32)), pa.array(start.astype(np.int32)),
-                ], names=["anchor", "passage", "doc", "tag", "first", "last"])
-    return extend
-
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Passage starts to cut, per document: doc, tag, spans (first and last start of each run).
@@ -88,7 +32,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -
     document with a smaller id has it too.
     """
     texts = docs.select("doc", "tag", "text")
-    seeds = texts.mapInArrow(_seeds(length, gram), SEEDS)
+    seeds = texts.mapInArrow(seed_rows(words, length, gram), SEEDS)
     shared = (seeds.groupBy("anchor").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
               .where("lo < hi").select("anchor"))
     live = saved(seeds.join(shared, "anchor"), "seeds")
@@ -104,7 +48,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -
     unsettled = (judged.where("not copied").groupBy("doc", "tag")
                  .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("seeds")))
     passages = saved(texts.join(unsettled, ["doc", "tag"])
-                     .mapInArrow(_windows(length), WINDOWS), "passages")
+                     .mapInArrow(passage_rows(words, length), WINDOWS), "passages")
     earliest = (passages.groupBy("anchor", "passage").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
                 .where("lo < hi").drop("hi"))
     repeated = passages.join(earliest, ["anchor", "passage"]).where("doc > lo")
