@@ -4,10 +4,17 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tracklake.llm.bpe import tokenizer_file
-from tracklake.llm.wavelet import WaveletMatrix, read_documents, write_shards
+from tracklake.llm.wavelet import WaveletMatrix, _encoder, read_documents, write_shards
+
+
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_str(tokenizer_file())
 
 
 @pytest.mark.parametrize("top,n", [(1, 1), (1, 700), (5, 2000), (50_257, 3000), (1 << 20, 1500), (50_257, 0)])
@@ -53,3 +60,12 @@ def test_documents_read_back_in_order(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_documents(write_shards(docs, tokenizer_file())).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from(" \n\t'stre!é1<|>\x1c\x85"), st.characters(codec="utf-8")), max_size=30), max_size=4))
+def test_chunks_encode_like_whole_texts(library, texts):
+    texts = [*texts, "a <|endoftext|> b<|endoftext|>c \n d", " x", "x ", "x \n", "x\n y"]
+    for _ in range(2):
+        got = [np.frombuffer(b, np.uint32).tolist() for b in _encoder(tokenizer_file())(texts)]
+        assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,45 @@ from tracklake.llm.common import read_raw, slices
 # How a byte-level vocabulary splits a text before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 200_000  # words a task keeps encoded; the result doesn't depend on it
+CACHED_CHUNKS = 500_000  # distinct chunks that a worker keeps encoded; the result doesn't depend on it
 NO_RANK = np.iinfo(np.int64).max
-_SPACE_RUN = regex.compile(r"\s\s|^\s|\s$")
-_WORD_GAP = regex.compile(r"(?<=\S) (?=\S)")
+_WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
-def chunks(text: str) -> list[str]:
-    """Cut a text before single blanks between other characters, where no token spans the cut."""
-    cut = _WORD_GAP.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-    return [cut[0], *[" " + c for c in cut[1:]]]
+def _at_edge(chunk: str) -> bool:
+    return not chunk or chunk[0].isspace() or chunk[-1].isspace()
+
+
+class ChunkEncoder:
+    """Encodes texts chunk by chunk, each distinct chunk once.
+
+    Texts are cut before single blanks between other characters, where no
+    token can span the cut. `encode` turns a list of strings into the bytes of
+    their ids.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode = encode
+        self.known: dict[str, bytes] = {}  # by chunk, without the blank before it
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        cuts = [t.split(" ") for t in texts]
+        unseen = {c for c in set().union(*[c[1:] for c in cuts]) if c not in self.known}
+        # A chunk with white space at its edge shows that its text has longer gaps.
+        odd = set(filter(_at_edge, unseen))
+        for i, cut in enumerate(cuts):
+            if len(cut) > 1 and (_at_edge(cut[0]) or not odd.isdisjoint(cut)):
+                cuts[i] = _WORD_GAP.split(texts[i])
+                unseen.update(c for c in cuts[i][1:] if c not in self.known)
+        new = list(unseen)
+        ids = self.encode([c[0] for c in cuts] + [" " + c for c in new])
+        self.known.update(zip(new, ids[len(cuts):]))
+        out = [b"".join((head, *map(self.known.__getitem__, cut[1:]))) for head, cut in zip(ids, cuts)]
+        if len(self.known) > CACHED_CHUNKS:
+            self.known.clear()
+        for c in filter(_at_edge, new):
+            self.known.pop(c, None)
+        return out
 
 
 def byte_symbols() -> dict[str, int]:
@@ -68,8 +99,7 @@ class Codec:
         self.merged = np.array([ids[a + b] for a, b in merges], dtype=np.int64)
         self.pattern = regex.compile(PATTERN)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.chunks = ChunkEncoder(self._encode_chunks)
 
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each symbol; NO_RANK if none does."""
@@ -83,7 +113,7 @@ class Codec:
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each word, none of them empty."""
-        sizes = np.array([len(w) for w in words])
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
         symbols = self.first[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
         done: list[np.ndarray] = [symbols[:0]] * len(words)
@@ -109,21 +139,14 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as ``encode(text, add_special_tokens=False)`` gives them."""
-        parts = [chunks(t) for t in texts]
-        unseen = {c for p in parts for c in p if c not in self.chunks}
-        pieces = {c: self._pieces(c) for c in unseen}
-        words = list({w for p in pieces.values() for w in p if w not in self.words and w not in self.special})
-        if words:
-            for w, ids in zip(words, self.merge([w.encode() for w in words])):
-                self.words[w] = ids.astype(np.int32).tobytes()
-        for c, p in pieces.items():
-            self.chunks[c] = b"".join(
-                np.int32(self.special[w]).tobytes() if w in self.special else self.words[w] for w in p)
-        out = [np.frombuffer(b"".join(map(self.chunks.__getitem__, p)), dtype=np.int32) for p in parts]
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks.clear()
-            self.words.clear()
-        return out
+        return [np.frombuffer(b, dtype=np.int32) for b in self.chunks(texts)]
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        pieces = [self._pieces(c) for c in chunks]
+        words = [w for w in set().union(*pieces) if w not in self.special]
+        ids = {w: np.int32(i).tobytes() for w, i in self.special.items()}
+        ids.update((w, x.astype(np.int32).tobytes()) for w, x in zip(words, self.merge([w.encode() for w in words])))
+        return [b"".join(map(ids.__getitem__, p)) for p in pieces]
 
     def _pieces(self, chunk: str) -> list[str]:
         if self.at_special and self.at_special.search(chunk):
@@ -136,6 +159,12 @@ class Codec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def codec_for(definition: str) -> Codec:
+    """The codec of this worker process, kept from task to task."""
+    return Codec(definition)
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """Read a vocabulary file; the folder defaults to the environment variable TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -144,7 +173,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 def _run(definition, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
+        codec = codec_for(definition.value)
         names = [str(i) for i in range(codec.size)]
         for batch in batches:
             for row, texts in slices(batch):
@@ -189,7 +218,7 @@ def decoded(tokens: DataFrame, definition: str, column: str = "ids") -> DataFram
     shared = tokens.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = codec_for(shared.value)
         for batch in batches:
             texts = [codec.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column(column)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])

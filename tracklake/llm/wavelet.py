@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tracklake.llm.bpe import CACHED_WORDS, chunks, tokenizer_file
+from tracklake.llm.bpe import ChunkEncoder, tokenizer_file
 from tracklake.llm.common import LAST_ID, read_raw, saved, slices, whole_rows
 
 SHARD_TOKENS = 1 << 20
@@ -145,25 +147,17 @@ class WaveletMatrix:
         return now.astype(np.uint32)
 
 
-def _encoder(definition: str):
-    """Encode texts with the library, each distinct chunk once."""
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkEncoder:
+    """The library's encoder, kept by a worker process from task to task."""
     library = Tokenizer.from_str(definition)
     library.no_truncation()
     library.no_padding()
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        parts = [chunks(t.decode()) for t in texts]
-        unseen = list({c for p in parts for c in p if c not in known})
-        for i in range(0, len(unseen), 10_000):
-            some = unseen[i:i + 10_000]
-            for c, e in zip(some, library.encode_batch_fast(some, add_special_tokens=False)):
-                known[c] = np.array(e.ids, dtype=np.uint32).tobytes()
-        out = [b"".join(map(known.__getitem__, p)) for p in parts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return out
-    return encode
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for i in range(0, len(chunks), 10_000)
+                for e in library.encode_batch_fast(chunks[i:i + 10_000], add_special_tokens=False)]
+    return ChunkEncoder(encode)
 
 
 SHARDS = "part int, shard int, n_tokens long, docs array<long>, sizes array<long>, file binary"
@@ -194,7 +188,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 0, shard_tokens
 
         for batch in batches:
             for first, texts in slices(batch):
-                for doc, data in zip(batch.column("doc").slice(first, len(texts)).to_pylist(), encode(texts)):
+                for doc, data in zip(batch.column("doc").slice(first, len(texts)).to_pylist(), encode([t.decode() for t in texts])):
                     n = len(data) // 4 + 1
                     if total and total + n > shard_tokens:
                         yield row()
