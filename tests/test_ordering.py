@@ -28,7 +28,7 @@ def test_number_rows_matches_window_across_many_partitions(spark):
         want = df.withColumn("pos", F.row_number().over(w))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         hot_parts = got.filter(F.col("g") == 1).select(F.spark_partition_id()).distinct().count()
-        assert hot_parts >= 1
+        assert hot_parts > 1
         assert got.filter(F.col("g") == 1).agg(F.max("pos")).first()[0] == 3000
     finally:
         for k, v in old.items():

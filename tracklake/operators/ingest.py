@@ -53,7 +53,7 @@ def normalize_tracks(records: DataFrame, default_albumart: str,
         "user_id",
         track_song_id().alias("song_id"),
         F.coalesce("comment", F.lit("")).alias("comment"),
-        num("rating").cast("int").alias("rating"),
+        F.coalesce(int_value("rating").try_cast("int"), F.lit(0)).alias("rating"),
         num("recent_timestamp").alias("last_played"),
         given("disc_number").cast("int").alias("discnumber"),
         F.coalesce("composer", F.lit(SENTINEL)).alias("composer"),
@@ -61,7 +61,7 @@ def normalize_tracks(records: DataFrame, default_albumart: str,
         F.coalesce("album", F.lit(SENTINEL)).alias("album"),
         F.coalesce("title", "name", F.lit("")).alias("title"),
         F.coalesce("album_artist", "artist", F.lit(SENTINEL)).alias("album_artist"),
-        num("track_type").cast("int").alias("type"),
+        F.coalesce(int_value("track_type").try_cast("int"), F.lit(0)).alias("type"),
         given("track_number").cast("int").alias("tracknumber"),
         F.coalesce("genre", F.lit(SENTINEL)).alias("genre"),
         given("play_count").cast("bigint").alias("playcount"),
@@ -156,7 +156,7 @@ def embedded_tracks(entries: DataFrame, default_albumart: str,
         "track.track_number", "track.disc_number", "track.year",
         F.lit(None).cast("int").alias("play_count"),
         F.lit(None).cast("string").alias("rating"),
-        F.coalesce("track.track_type", F.lit(str(STORE_TRACK_TYPE))).alias("track_type"),
+        F.lit(str(STORE_TRACK_TYPE)).alias("track_type"),
         "track.duration_millis",
         F.lit(None).cast("string").alias("creation_timestamp"),
         F.lit(None).cast("string").alias("recent_timestamp"),

@@ -18,10 +18,9 @@ SINCE_MARK = 1767225600000000
 
 
 def load_library(spark: SparkSession, records: DataFrame, out_dir: str) -> str:
-    """Write the catalog, the per-user load stats and the artist cache; publish the catalog last.
+    """Write the catalog, the per-user load stats and the artist cache and publish them together.
 
-    The catalog is written once; the stats are counted from the written files,
-    and the catalog becomes visible to readers only after both side tables.
+    The catalog is written once; the stats are counted from the written files.
     """
     catalog = ingest.library_snapshot(records, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
     artists = ingest.extract_artists(records)
@@ -33,9 +32,12 @@ def load_library(spark: SparkSession, records: DataFrame, out_dir: str) -> str:
     stats = written.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_songs")).withColumn(
         "loaded_at", F.lit(loaded_at)
     )
-    snapshots.publish(artists, os.path.join(out_dir, "artists"), snapshot)
-    snapshots.publish(stats, os.path.join(out_dir, "load_stats"), snapshot)
-    return snapshots.mark_published(spark, catalog_dir, snapshot, path)
+    paths = {catalog_dir: path}
+    for name, df in (("artists", artists), ("load_stats", stats)):
+        table_dir = os.path.join(out_dir, name)
+        paths[table_dir] = snapshots.write_snapshot(df, table_dir, snapshot)
+    snapshots.mark_published(spark, paths, snapshot)
+    return path
 
 
 def library_snapshot_load(spark: SparkSession, root: str) -> DataFrame:

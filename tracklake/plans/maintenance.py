@@ -35,22 +35,25 @@ def upsert_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_play_batch(spark: SparkSession, songs: DataFrame, plays: DataFrame, out_dir: str,
                      batch: str) -> str:
-    """Apply one batch of play events; publish the catalog, then record the batch's event ids.
+    """Apply one batch of play events; publish the catalog together with the batch's event ids.
 
-    Event ids already recorded are skipped, so a replayed batch changes nothing.
+    Event ids already recorded are skipped, and a batch already published is
+    not applied again: its catalog is returned as it is.
     """
+    done = (snapshots.published_log(spark, os.path.join(out_dir, "song_catalog"))
+            .filter(F.col("snapshot") == batch).select("path").first())
+    if done:
+        return done["path"]
     ledger = os.path.join(out_dir, "applied_events")
     applied = snapshots.published_log(spark, ledger)
     applied_ids = None
     if applied.limit(1).count():
         applied_ids = spark.read.parquet(*[r["path"] for r in applied.select("path").collect()])
     updated = maintenance.apply_plays(songs, plays, applied_ids)
-    path = snapshots.publish(updated, os.path.join(out_dir, "song_catalog"), batch)
     fresh = maintenance.unique_events(plays).select("event_id")
     if applied_ids is not None:
         fresh = fresh.join(applied_ids, "event_id", "left_anti")
-    snapshots.publish(fresh, ledger, batch)
-    return path
+    return snapshots.publish_all({"applied_events": fresh, "song_catalog": updated}, out_dir, batch)["song_catalog"]
 
 
 def apply_plays(spark: SparkSession, root: str) -> DataFrame:

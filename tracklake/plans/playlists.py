@@ -55,11 +55,9 @@ def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed:
     if current_entries is not None:
         entries_ = playlists.replace_playlists(current_entries, entries_, users)
     catalog = maintenance.upsert_rows(catalog, embedded_rows(en), ["user_id", "song_id"])
-    return (
-        snapshots.publish(table_, os.path.join(out_dir, "playlists"), snapshot, batch_id),
-        snapshots.publish(entries_, os.path.join(out_dir, "entries"), snapshot, batch_id),
-        snapshots.publish(catalog, os.path.join(out_dir, "song_catalog"), snapshot, batch_id),
-    )
+    paths = snapshots.publish_all(
+        {"playlists": table_, "entries": entries_, "song_catalog": catalog}, out_dir, snapshot, batch_id)
+    return paths["playlists"], paths["entries"], paths["song_catalog"]
 
 
 def embedded_rows(entries: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Snapshot tables: write a new version, then publish it.
 
-A table lives in a folder with one sub-folder per snapshot and a small
-`published` log. Readers follow the newest published snapshot, so a reader
+A table lives in a folder with one sub-folder per written version. The tables
+of one parent folder share a small `published` log, so versions that belong
+together are published by one record: all of them or none. Readers follow the newest published snapshot, so a reader
 never sees a half-written version and a snapshot is never overwritten while
 it is being read. Streaming batches name their snapshot after the batch id,
 which makes a replayed batch easy to recognise and skip.
@@ -11,47 +12,65 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_LOG_SCHEMA = "snapshot string, path string, published_at timestamp, batch_id bigint"
+_LOG_SCHEMA = "table_name string, snapshot string, path string, published_at timestamp, batch_id bigint"
 
 
 def _log_path(table_dir: str) -> str:
-    return os.path.join(table_dir, "published")
+    return os.path.join(os.path.dirname(table_dir), "published")
 
 
 def published_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table's log of published snapshots; empty before the first."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(table_dir))
+        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(table_dir))
+        return log.filter(F.col("table_name") == os.path.basename(table_dir))
     except AnalysisException:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
 def write_snapshot(df: DataFrame, table_dir: str, snapshot: str) -> str:
-    """Write df as snapshot `snapshot` of the table without publishing it yet."""
-    path = os.path.join(table_dir, "snapshots", snapshot)
-    df.write.mode("overwrite").parquet(path)
+    """Write df as snapshot `snapshot` of the table without publishing it yet.
+
+    Each attempt has a folder of its own, so a repeated one never touches
+    files that a reader may follow.
+    """
+    path = os.path.join(table_dir, "snapshots", f"{snapshot}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
     return path
 
 
-def mark_published(spark: SparkSession, table_dir: str, snapshot: str, path: str,
-                   batch_id: int | None = None) -> str:
-    """Record a written snapshot as the table's newest version."""
-    entry = spark.createDataFrame(
-        [(snapshot, path, dt.datetime.now(dt.timezone.utc), batch_id)], _LOG_SCHEMA
+def mark_published(spark: SparkSession, paths: dict[str, str], snapshot: str,
+                   batch_id: int | None = None) -> None:
+    """Record written snapshots, by table folder, as the newest versions of their tables.
+
+    The folders have one parent. All entries go into one file, which appears at once.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    entries = spark.createDataFrame(
+        [(os.path.basename(d), snapshot, path, now, batch_id) for d, path in paths.items()], _LOG_SCHEMA
     )
-    entry.coalesce(1).write.mode("append").parquet(_log_path(table_dir))
-    return path
+    entries.coalesce(1).write.mode("append").parquet(_log_path(next(iter(paths))))
+
+
+def publish_all(tables: dict[str, DataFrame], out_dir: str, snapshot: str,
+                batch_id: int | None = None) -> dict[str, str]:
+    """Write tables, by name, as snapshot `snapshot`, then publish them together; return their paths."""
+    paths = {name: write_snapshot(df, os.path.join(out_dir, name), snapshot) for name, df in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    mark_published(spark, {os.path.join(out_dir, name): path for name, path in paths.items()}, snapshot, batch_id)
+    return paths
 
 
 def publish(df: DataFrame, table_dir: str, snapshot: str, batch_id: int | None = None) -> str:
     """Write df as snapshot `snapshot` of the table, then record it as published."""
-    path = write_snapshot(df, table_dir, snapshot)
-    return mark_published(df.sparkSession, table_dir, snapshot, path, batch_id)
+    out_dir, name = os.path.split(table_dir)
+    return publish_all({name: df}, out_dir, snapshot, batch_id)[name]
 
 
 def current_path(spark: SparkSession, table_dir: str) -> str | None:

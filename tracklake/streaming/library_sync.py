@@ -6,9 +6,9 @@ modification time, page, slot) and tombstone flag of the newest record
 applied per song. Only records newer than the state change the catalog, so
 late or replayed records never overwrite newer ones and a deleted song is
 not brought back. The new catalog, artists table and state are written as
-snapshots named after the batch id and published in that order, the
-catalog last; a batch id already published is skipped, which makes a
-replayed batch harmless. Spark commits the stream offsets only after the
+snapshots named after the batch id and published together by one record; a
+batch id already published is skipped, and a batch that stopped before its
+record starts over from the state before it. Spark commits the stream offsets only after the
 batch function returns, so the sync mark moves after the write.
 """
 
@@ -74,9 +74,8 @@ def apply_track_batch(spark: SparkSession, records: DataFrame, out_dir: str,
     ).filter(F.col("artist_id").isNotNull())
     artists = latest(artists.unionByName(seen_art), ["artist_id"], ["mod", "page", "slot"])
 
-    snapshots.publish(state, state_dir, batch, batch_id)
-    snapshots.publish(artists, artists_dir, batch, batch_id)
-    snapshots.publish(updated, catalog_dir, batch, batch_id)
+    snapshots.publish_all({"sync_state": state, "artists": artists, "song_catalog": updated},
+                          out_dir, batch, batch_id)
     fresh.unpersist()
 
 
