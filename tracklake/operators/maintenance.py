@@ -105,10 +105,13 @@ def apply_ratings(songs: DataFrame, mutations: DataFrame) -> DataFrame:
 
 def add_store_tracks(mutations: DataFrame, store: DataFrame, default_albumart: str,
                      default_artistart: str) -> DataFrame:
-    """New type-8 library songs copied from store tracks by acknowledged track creates."""
+    """New type-8 library songs copied from store tracks by acknowledged track creates.
+
+    `added_at` is the place of the create in the order of all mutations.
+    """
     adds = acknowledged(mutations, "track", "create").select(
         "user_id", F.col("response_id").alias("_new_id"), field("storeId").alias("store_id"),
-        F.unix_micros("sent_ts").alias("_created"),
+        F.unix_micros("sent_ts").alias("_created"), mutation_order().alias("added_at"),
     ).filter(F.col("_new_id").isNotNull())
     rows = store_songs(store, default_albumart, default_artistart, extra=["store_id"])
     return adds.join(rows, "store_id").select(
@@ -118,6 +121,7 @@ def add_store_tracks(mutations: DataFrame, store: DataFrame, default_albumart: s
         F.lit(ADDED_FROM_STORE_TYPE).cast("int").alias("type"), "tracknumber", "genre",
         F.lit(0).cast("bigint").alias("playcount"), F.col("_created").alias("creation_date"),
         "artist", "duration", "albumart", "display_name", "artistart", "videoid", "store_id",
+        "added_at",
     )
 
 
@@ -194,6 +198,11 @@ def delete_playlists(playlists: DataFrame, entries: DataFrame,
     return kept, kept_entries
 
 
+def entry_source(track: Column) -> Column:
+    """Source of a new entry: '2' for a store track ('T…'), else '1'."""
+    return F.when(track.startswith("T"), F.lit("2")).otherwise(F.lit("1"))
+
+
 def append_entries(playlists: DataFrame, entries: DataFrame, mutations: DataFrame,
                    limit: int = PLAYLIST_LIMIT) -> DataFrame:
     """Playlists after appending acknowledged entry creates in the order they were sent.
@@ -207,7 +216,7 @@ def append_entries(playlists: DataFrame, entries: DataFrame, mutations: DataFram
         acknowledged(mutations, "entry", "create")
         .select("user_id", field("playlistId").alias("playlist_id"),
                 F.col("response_id").alias("entry_id"), track.alias("track_id"),
-                F.when(track.startswith("T"), F.lit("2")).otherwise(F.lit("1")).alias("source"),
+                entry_source(track).alias("source"),
                 *ORDER)
         .filter(F.col("entry_id").isNotNull() & F.col("track_id").isNotNull())
         .join(playlists.select("user_id", "playlist_id"), ["user_id", "playlist_id"], "left_semi")
@@ -238,18 +247,23 @@ def remove_entries(entries: DataFrame, mutations: DataFrame) -> DataFrame:
 _MOVED_SCHEMA = "user_id bigint, playlist_id string, pos int, entry_id string, track_id string"
 
 
+def move_entry(ids: list[str], held: dict, entry: str, preceding: str | None,
+               following: str | None) -> None:
+    """Move an entry behind `preceding`, or else before `following`, if both entries are in the list."""
+    anchor, after = (preceding, True) if preceding is not None else (following, False)
+    if anchor is None or anchor == entry or entry not in held or anchor not in held:
+        return
+    ids.remove(entry)
+    ids.insert(ids.index(anchor) + after, entry)
+
+
 def _apply_moves(key, entries: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
     """Apply one playlist's moves in order to its entry list."""
     order = entries.sort_values(["absolute_position", "entry_id"])
     ids = list(order["entry_id"])
     tracks = dict(zip(order["entry_id"], order["track_id"]))
     for m in moves.sort_values(["sent_ts", "batch_id", "seq"]).itertuples(index=False):
-        anchor, after = (m.preceding, True) if m.preceding is not None else (m.following, False)
-        if anchor is None or anchor == m.entry_id or m.entry_id not in tracks or anchor not in tracks:
-            continue
-        ids.remove(m.entry_id)
-        at = ids.index(anchor)
-        ids.insert(at + 1 if after else at, m.entry_id)
+        move_entry(ids, tracks, m.entry_id, m.preceding, m.following)
     user, playlist = key
     return pd.DataFrame({
         "user_id": [user] * len(ids), "playlist_id": [playlist] * len(ids),
@@ -320,25 +334,30 @@ def existing_stations(station_feed: DataFrame) -> DataFrame:
         station_seed_id().alias("seed_id"), "name")
 
 
-def create_stations(station_feed: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Create-or-get stations from acknowledged requests with exactly one seed field.
-
-    The seed field sets the seed type. A user's first request for a seed it
-    has no station for creates one; later requests for that seed get it.
-    """
+def station_requests(mutations: DataFrame) -> DataFrame:
+    """Acknowledged create-or-get requests with exactly one seed field, which sets the seed type."""
     present = [field(f"seed.{j}").isNotNull().cast("int") for j, _, _ in SEED_FIELDS]
     seed_type = F.lit(None).cast("int")
     seed_id = F.lit(None).cast("string")
     for j, _, code in SEED_FIELDS:
         seed_type = F.when(field(f"seed.{j}").isNotNull(), F.lit(code)).otherwise(seed_type)
         seed_id = F.coalesce(field(f"seed.{j}"), seed_id)
-    asks = (
+    return (
         acknowledged(mutations, "station", "createOrGet")
         .filter(F.col("response_id").isNotNull())
         .filter(sum(present[1:], present[0]) == 1)
         .select("user_id", F.col("response_id").alias("station_id"), seed_type.alias("seed_type"),
                 seed_id.alias("seed_id"), field("name").alias("name"), *ORDER)
     )
+
+
+def create_stations(station_feed: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Create-or-get stations from acknowledged requests.
+
+    A user's first request for a seed it has no station for creates one;
+    later requests for that seed get it.
+    """
+    asks = station_requests(mutations)
     first = F.min_by(F.struct("station_id", "name"), mutation_order())
     firsts = asks.groupBy("user_id", "seed_type", "seed_id").agg(first.alias("_s")).select(
         "user_id", "_s.station_id", "seed_type", "seed_id", "_s.name")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.schemas import SONG_COLUMNS
-from tracklake.operators import maintenance
+from tracklake.operators import maintenance, replay
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.plans.playlists import kept, playlist_state
 from tracklake.session import new_run_dir
@@ -159,56 +160,37 @@ def play_reports(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.play_reports(table(spark, root, "play_log"))
 
 
+def replay_mutations(songs: DataFrame, playlists: DataFrame, entries: DataFrame, station_feed: DataFrame,
+                     store: DataFrame, mutations: DataFrame) -> dict[str, DataFrame]:
+    """The four tables after all acknowledged mutations, each applied in the order it was sent."""
+    return {
+        "song_catalog": replay.replay_songs(songs, store, mutations, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART),
+        "playlists": replay.replay_playlists(playlists, mutations),
+        "entries": replay.replay_entries(playlists, entries, mutations),
+        "stations": replay.replay_stations(station_feed, mutations),
+    }
 
 
-def replay_mutations(spark: SparkSession, songs: DataFrame, playlist_state_: DataFrame,
-                     entries: DataFrame, station_feed: DataFrame, store: DataFrame,
-                     mutations: DataFrame) -> dict[str, DataFrame]:
-    """All acknowledged mutations applied to current state, giving the four updated tables.
+def mutation_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every acknowledged mutation and publish the four tables together.
 
-    Stages run in a fixed order, each applying its mutations in the order
-    they were sent: tracks are added, rated, then deleted; playlists are
-    created, edited, then deleted; entries are appended (to old and new
-    playlists), removed, then moved, and entries of deleted playlists go;
-    stations are created, then deleted.
+    Returns every row of the updated tables: its table, user, id and, as
+    JSON, its other columns.
     """
-    added = maintenance.add_store_tracks(mutations, store, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
-    catalog = maintenance.upsert_rows(songs, added.select(*SONG_COLUMNS), ["user_id", "song_id"])
-    catalog = maintenance.delete_songs(maintenance.apply_ratings(catalog, mutations), mutations)
-
-    pl = maintenance.create_playlists(playlist_state_, mutations)
-    edited = maintenance.edit_playlists(pl, mutations)
-    pl = pl.drop("name", "description", "share_state").join(edited, ["user_id", "playlist_id"])
-
-    appended = maintenance.append_entries(pl, entries, mutations).select(
-        "user_id", "playlist_id", "entry_id", "track_id", "source",
-        F.format_string("%020d", F.col("pos")).alias("absolute_position"))
-    kept = maintenance.remove_entries(appended, mutations).select(
-        "user_id", "playlist_id", "entry_id", "track_id",
-        F.format_string("%020d", F.col("pos")).alias("absolute_position"))
-    moved = maintenance.reorder_entries(kept, mutations)
-    pl, moved = maintenance.delete_playlists(pl.drop("n_entries"), moved, mutations)
-    pl = pl.join(edited, ["user_id", "playlist_id"])
-
-    stations = maintenance.create_stations(station_feed, mutations)
-    gone = maintenance.delete_stations(station_feed, mutations).select("user_id", "station_id")
-    created = stations.filter(F.col("created"))
-    stations = stations.filter(~F.col("created")).join(gone, ["user_id", "station_id"], "left_semi") \
-        .unionByName(created)
-    return {"song_catalog": catalog, "playlists": pl, "entries": moved, "stations": stations}
-
-
-def mutation_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every acknowledged mutation; publish the four tables and return their row counts per user."""
+    playlists, entries = kept(spark, root)
     tables = replay_mutations(
-        spark, table(spark, root, "song_catalog"), _playlists(spark, root), _entries(spark, root),
+        table(spark, root, "song_catalog"),
+        playlists.select("user_id", F.col("id").alias("playlist_id"), "name", "description", "share_state"),
+        entries.select("user_id", "playlist_id", F.col("id").alias("entry_id"), "track_id",
+                       "absolute_position", "source"),
         table(spark, root, "station_feed"), table(spark, root, "store_tracks"),
         table(spark, root, "mutation_log"))
-    out = new_run_dir(spark, "mutation-replay")
-    counts = None
-    for name, df in tables.items():
-        path = snapshots.publish(df, os.path.join(out, name), "replay-0")
-        part = spark.read.parquet(path).groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "user_id", "n_rows")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    paths = snapshots.publish_all(tables, new_run_dir(spark, "mutation-replay"), "replay-0")
+    ids = {"song_catalog": "song_id", "playlists": "playlist_id", "entries": "entry_id", "stations": "station_id"}
+    rows = []
+    for name, path in paths.items():
+        df = spark.read.schema(tables[name].schema).parquet(path)
+        rest = [c for c in df.columns if c not in ("user_id", ids[name])]
+        rows.append(df.select(F.lit(name).alias("table"), "user_id", F.col(ids[name]).alias("id"),
+                              F.to_json(F.struct(*rest)).alias("fields")))
+    return reduce(DataFrame.unionByName, rows)
