@@ -74,6 +74,13 @@ TABLE_DDL = {
         "change_id bigint, user_id bigint, series_id string, action string, "
         "subscribed boolean, notify_on_new_episode boolean, changed_ts timestamp"
     ),
+    "series_feed": (
+        "series_id string, title string, author string, total_num_episodes int, "
+        "user_preferences struct<subscribed:boolean,notify_on_new_episode:boolean>, deleted boolean"
+    ),
+    "feed_pages": (
+        "page_id bigint, user_id bigint, feed string, exported_ts timestamp, page bigint, body string"
+    ),
     "request_log": "request_id bigint, user_id bigint, ts timestamp, url string",
     "mutation_log": (
         "batch_id string, seq int, user_id bigint, sent_ts timestamp, target string, "

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tracklake.operators import ingest
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.session import new_run_dir
-from tracklake.sources import snapshots
+from tracklake.sources import pages, snapshots
 
 # Sync mark used by the change filter: 2026-01-01T00:00:00Z in epoch µs.
 SINCE_MARK = 1767225600000000
@@ -83,3 +84,17 @@ def request_log_parse(spark: SparkSession, root: str) -> DataFrame:
 def artist_cache(spark: SparkSession, root: str) -> DataFrame:
     """First artist id → artist art of its latest track record: the cache art enrichment reads."""
     return ingest.extract_artists(table(spark, root, "track_feed"))
+
+
+def feed_page_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read exported feed pages into one typed table per feed; list every record with its page and place.
+
+    Unreadable pages are published beside the tables, as they came.
+    """
+    exported = table(spark, root, "feed_pages")
+    tables = {f"{feed}_records": pages.feed_records(exported, feed) for feed in pages.TABLES}
+    paths = snapshots.publish_all(tables | {"unreadable_pages": pages.unreadable(exported)},
+                                  new_run_dir(spark, "feed-pages"), "scan-0")
+    return reduce(DataFrame.unionByName, [
+        pages.summary(spark.read.schema(tables[f"{feed}_records"].schema).parquet(paths[f"{feed}_records"]), feed)
+        for feed in pages.TABLES])
