@@ -9,7 +9,7 @@ from tracklake.functions.exprs import first_url, int_value
 from tracklake.operators.ingest import extract_artists, store_songs
 from tracklake.operators.maintenance import set_subscriptions
 from tracklake.operators.matching import contains_join
-from tracklake.operators.ordering import top_rows
+from tracklake.operators.ordering import latest, top_rows
 from tracklake.operators.playlists import live_stations
 
 
@@ -196,6 +196,48 @@ def enrich_artist_art(store: DataFrame, records: DataFrame, default_art: str) ->
                        (needs & has_artist & F.col("_cache").isNull()).alias("cache_miss"))
 
 
+def enrich_album_art(store: DataFrame, artists: DataFrame, default_art: str) -> DataFrame:
+    """Artist art for every store album, by its main artist: from the cache, else the store, else ''.
+
+    `artists` is the cache: artist_id and artistart. Albums without an artist
+    id get `default_art`; cache_miss marks artists without art in the cache.
+    """
+    def some(c: F.Column) -> F.Column:
+        return F.nullif(c, F.lit(""))
+
+    albums = album_info(store, include_tracks=False).select("album_id", some(F.col("artist_id")).alias("artist_id"))
+    cached = artists.select("artist_id", some(F.col("artistart")).alias("_cache"))
+    in_store = store.groupBy(F.get("artist_id", 0).alias("artist_id")).agg(
+        F.max(some(first_url("artist_art_ref"))).alias("_store"))
+    has_artist = F.col("artist_id").isNotNull()
+    return albums.join(cached, "artist_id", "left").join(in_store, "artist_id", "left").select(
+        "album_id", "artist_id",
+        F.when(has_artist, F.coalesce("_cache", "_store", F.lit(""))).otherwise(F.lit(default_art)).alias("artistart"),
+        (has_artist & F.col("_cache").isNull()).alias("cache_miss"))
+
+
+def subscribed_podcasts(series: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Each user's subscribed series with the ids of their episodes, newest first.
+
+    Both inputs are feed records; the last one of a user's series or episode
+    counts. A series without preferences is a subscription unless deleted.
+    """
+    newest = ["page", "slot", "page_id"]
+    deleted = F.coalesce("deleted", F.lit(False))
+    prefs = F.col("user_preferences")
+    kept = latest(series.filter(F.col("series_id").isNotNull()), ["user_id", "series_id"], newest).filter(
+        F.when(prefs.isNotNull(), F.coalesce(prefs["subscribed"], F.lit(False))).otherwise(~deleted))
+    published = int_value("publication_timestamp_millis")
+    listed = latest(episodes.filter(F.col("episode_id").isNotNull()), ["user_id", "episode_id"], newest).filter(
+        ~deleted).groupBy("user_id", "series_id").agg(F.sort_array(F.collect_list(F.struct(
+            published.isNull().alias("undated"), (-published).alias("age"), "episode_id"))).alias("_e"))
+    return kept.join(listed, ["user_id", "series_id"], "left").select(
+        "user_id", "series_id", "title", "author",
+        F.coalesce(prefs["notify_on_new_episode"], F.lit(False)).alias("notify"),
+        F.col("total_num_episodes").alias("total_episodes"),
+        F.coalesce(F.col("_e.episode_id"), F.array().cast("array<string>")).alias("episodes"))
+
+
 def resolve_videos(requests: DataFrame, songs: DataFrame) -> DataFrame:
     """Video id of the first song (smallest id) whose display name contains each request title.
 

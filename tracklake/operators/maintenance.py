@@ -8,7 +8,7 @@ they were sent: sent_ts, then batch_id, then seq.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.exprs import int_value
@@ -244,6 +244,22 @@ def remove_entries(entries: DataFrame, mutations: DataFrame) -> DataFrame:
         "user_id", "playlist_id", "pos", "entry_id", "track_id")
 
 
+def remove_songs(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Entries after taking songs out of playlists: each request removes the song's first entry that is left.
+
+    `requests` has user_id, playlist_id and track_id, one row per request, so
+    k requests for a song remove its first k entries.
+    """
+    song = ["user_id", "playlist_id", "track_id"]
+    order = ["absolute_position", "entry_id"]
+    asked = requests.groupBy(*song).agg(F.count("*").alias("_asked"))
+    nth = F.row_number().over(Window.partitionBy(*song).orderBy(*order))
+    left = entries.withColumn("_nth", nth).join(asked, song, "left").filter(
+        F.col("_nth") > F.coalesce("_asked", F.lit(0)))
+    pos = F.row_number().over(Window.partitionBy("user_id", "playlist_id").orderBy(*order))
+    return left.select("user_id", "playlist_id", pos.alias("pos"), "entry_id", "track_id")
+
+
 _MOVED_SCHEMA = "user_id bigint, playlist_id string, pos int, entry_id string, track_id string"
 
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators import catalog, discovery
+from tracklake.operators.ingest import extract_artists
+from tracklake.operators.maintenance import upsert_rows
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
+from tracklake.session import new_run_dir
+from tracklake.sources import pages, snapshots
 from tracklake.sources.requests import parse_requests
 
 BROWSE_TREE = "station_category"
@@ -53,6 +59,22 @@ def enrich_artist_art(spark: SparkSession, root: str) -> DataFrame:
                                      table(spark, root, "track_feed"), DEFAULT_ARTIST_ART)
 
 
+def enrich_album_art(spark: SparkSession, root: str) -> DataFrame:
+    """Artist art for every store album; the artist cache with the art found in the store is published too."""
+    artists = extract_artists(table(spark, root, "track_feed"))
+    albums = catalog.enrich_album_art(table(spark, root, "store_tracks"), artists, DEFAULT_ARTIST_ART)
+    found = albums.filter(F.col("cache_miss") & (F.col("artistart") != "")).select("artist_id", "artistart").distinct()
+    snapshots.publish(upsert_rows(artists, found, ["artist_id"]),
+                      os.path.join(new_run_dir(spark, "album-art"), "artists"), "art-0")
+    return albums
+
+
+def podcast_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's podcast subscriptions with their episodes, from exported feed pages."""
+    exported = table(spark, root, "feed_pages")
+    return catalog.subscribed_podcasts(pages.feed_records(exported, "series"), pages.feed_records(exported, "episode"))
+
+
 def resolve_videos(spark: SparkSession, root: str) -> DataFrame:
     """Video id for the title of every play-song request."""
     parsed = parse_requests(table(spark, root, "request_log"))

@@ -14,6 +14,7 @@ from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.plans.playlists import kept, playlist_state
 from tracklake.session import new_run_dir
 from tracklake.sources import snapshots
+from tracklake.sources.mutations import acknowledged, field
 
 
 def _entries(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +128,14 @@ def remove_entries(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.remove_entries(_entries(spark, root), table(spark, root, "mutation_log"))
 
 
+def remove_playlist_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries after removing a song by its playlist, once for each acknowledged entry delete."""
+    entries = _entries(spark, root)
+    named = acknowledged(table(spark, root, "mutation_log"), "entry", "delete").select(
+        "user_id", field("id").alias("entry_id"))
+    return maintenance.remove_songs(entries, named.join(entries, ["user_id", "entry_id"]))
+
+
 def reorder_entries(spark: SparkSession, root: str) -> DataFrame:
     """Playlist entries after acknowledged moves, in order."""
     return maintenance.reorder_entries(_entries(spark, root), table(spark, root, "mutation_log"))
