@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-POSITION_BITS = 24  # a slice handled at once has fewer symbols than 2**24
+POSITION_BITS = 24  # anchors are chosen among fewer than 2**24 grams at once
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,6 +70,17 @@ def word_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, window_hashes(sums, starts, ends)
 
 
+def _smallest(grams: np.ndarray, span: int) -> np.ndarray:
+    """Position of the smallest of each `span` neighbouring hashes, the last one on ties."""
+    low = np.uint64((1 << POSITION_BITS) - 1)
+    best, width = (grams & ~low) | (low - np.arange(len(grams), dtype=np.uint64)), 1
+    while width < span:
+        step = min(width, span - width)
+        best = np.minimum(best[: len(best) - step], best[step:])
+        width += step
+    return (low - (best & low)).astype(np.int64)
+
+
 def anchors(
     sums: np.ndarray, valid: np.ndarray, length: int, gram: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,15 +96,11 @@ def anchors(
     if n < length or not valid.any():
         none = np.zeros(0, dtype=np.int64)
         return none, none, none
-    low = np.uint64((1 << POSITION_BITS) - 1)
-    at = np.arange(n - gram + 1, dtype=np.uint64)
     grams = mix((sums[gram:] - sums[: n - gram + 1]) * powers(n + 1)[1][: n - gram + 1])
-    best, width, span = (grams & ~low) | (low - at), 1, length - gram + 1
-    while width < span:
-        step = min(width, span - width)
-        best = np.minimum(best[: len(best) - step], best[step:])
-        width += step
-    chosen = (low - (best & low)).astype(np.int64)
+    span = length - gram + 1
+    piece = (1 << POSITION_BITS) - span  # windows served at once; their grams overlap those of the next piece
+    chosen = np.concatenate([begin + _smallest(grams[begin : begin + piece + span - 1], span)
+                             for begin in range(0, n - length + 1, piece)])
     starts = np.flatnonzero(valid[: len(chosen)])
     chosen = chosen[starts]
     new = np.flatnonzero(np.concatenate(([True], (np.diff(chosen) != 0) | (np.diff(starts) != 1))))
