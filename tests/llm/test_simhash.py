@@ -99,3 +99,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
     assert one_of_each(docs).count() == 0
+
+
+def test_keeps_texts_without_an_id_apart(spark):
+    rows = [(None, "plumless"), (None, "buckeroo")]  # both have the same 32-bit checksum
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in one_of_each(docs).collect()) == ["buckeroo", "plumless"]

@@ -40,7 +40,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """The input row in one column, beside the id used for order, the text and its checksum.
+    """The input row in one column, beside the id used for order, the text and its 64-bit hash.
 
     Joins use (doc, tag), so rows that repeat an id with another text stay
     apart, and input columns of any name can't clash with those of a step.
@@ -49,7 +49,7 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.crc32(text.cast("binary")).alias("tag"),
+        F.xxhash64(text).alias("tag"),
         text.alias("text"),
     )
 
