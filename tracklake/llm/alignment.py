@@ -344,12 +344,13 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     documents, postings = indexed(docs, byte_level, pieces)
     size = sentencepiece.SentencePieceProcessor(model_proto=pieces).get_piece_size()
     counts = saved(pair_counts(postings, size).select("pair", "links", "best"), "pairs")
-    sums = (postings.join(counts, "pair").select("block", "plane", "links", "best", "dense", "members")
+    # Both sides of each join grow with the corpus, so neither is ever broadcast.
+    sums = (postings.join(counts.hint("merge"), "pair").select("block", "plane", "links", "best", "dense", "members")
             .repartition("block").sortWithinPartitions("block")
             .mapInArrow(_returned, "block long, doc int, count_sum long, n_best long"))
     totals = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
     names = [c for c in documents.columns if c not in ("block", "doc", "groups_sha256", "n_best", "count_sum")]
-    return documents.join(sums, ["block", "doc"], "left").select(*names, *totals, "groups_sha256")
+    return documents.join(sums.hint("merge"), ["block", "doc"], "left").select(*names, *totals, "groups_sha256")
 
 
 def piece_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
