@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklake.operators import catalog, discovery
 from tracklake.operators.ingest import extract_artists
 from tracklake.operators.maintenance import upsert_rows
+from tracklake.operators.store_match import match_store
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.session import new_run_dir
 from tracklake.sources import pages, snapshots
@@ -81,3 +82,8 @@ def resolve_videos(spark: SparkSession, root: str) -> DataFrame:
     reqs = parsed.filter(F.col("action") == "play_song").dropDuplicates(["request_id"]).select(
         "request_id", "user_id", F.col("params")["title"].alias("title"))
     return catalog.resolve_videos(reqs, table(spark, root, "song_catalog"))
+
+
+def library_store_match(spark: SparkSession, root: str) -> DataFrame:
+    """The store track that each uploaded or purchased library song is a copy of."""
+    return match_store(table(spark, root, "song_catalog"), table(spark, root, "store_tracks"))
