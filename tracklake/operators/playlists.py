@@ -16,8 +16,11 @@ from tracklake.functions.exprs import int_value
 from tracklake.operators.ingest import is_deleted
 from tracklake.operators.ordering import latest, number_rows, top_rows
 
-PLAYLIST_COLUMNS = ["user_id", "playlist_id", "name", "type", "arturl", "token", "recent",
-                    "description", "share_state", "n_entries"]
+PLAYLIST_SCHEMA = ("user_id bigint, playlist_id string, name string, type string, arturl string, token string, "
+                   "recent bigint, description string, share_state string, n_entries bigint")
+PLAYLIST_COLUMNS = [f.split(" ")[0] for f in PLAYLIST_SCHEMA.split(", ")]
+ENTRY_SCHEMA = ("user_id bigint, playlist_id string, song_id string, entry_id string, position string, "
+                "source string")
 
 
 def _latest_records(feed: DataFrame) -> DataFrame:

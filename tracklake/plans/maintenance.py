@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.schemas import SONG_COLUMNS
+from tracklake.functions.schemas import SONG_COLUMNS, table_schema
 from tracklake.operators import maintenance, replay
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.plans.playlists import kept, playlist_state
@@ -39,8 +39,10 @@ def apply_play_batch(spark: SparkSession, songs: DataFrame, plays: DataFrame, ou
                      batch: str) -> str:
     """Apply one batch of play events; publish the catalog together with the batch's event ids.
 
-    Event ids already recorded are skipped, and a batch already published is
-    not applied again: its catalog is returned as it is.
+    `songs` is the catalog before the first batch; later ones go on from what is
+    published, and read and write only the buckets of users in the batch. Event
+    ids already recorded are skipped, and a batch already published is not
+    applied again. Returns the folder with the catalog's rows that it wrote.
     """
     done = (snapshots.published_log(spark, os.path.join(out_dir, "song_catalog"))
             .filter(F.col("snapshot") == batch).select("path").first())
@@ -51,19 +53,23 @@ def apply_play_batch(spark: SparkSession, songs: DataFrame, plays: DataFrame, ou
     applied_ids = None
     if applied.limit(1).count():
         applied_ids = spark.read.parquet(*[r["path"] for r in applied.select("path").collect()])
+    users = snapshots.buckets_in(plays, "user_id")
+    catalog_dir = os.path.join(out_dir, "song_catalog")
+    if snapshots.current_path(spark, catalog_dir):
+        songs = snapshots.read_current(spark, catalog_dir, table_schema("song_catalog"), users)
     updated = maintenance.apply_plays(songs, plays, applied_ids)
     fresh = maintenance.unique_events(plays).select("event_id")
     if applied_ids is not None:
         fresh = fresh.join(applied_ids, "event_id", "left_anti")
-    return snapshots.publish_all({"applied_events": fresh, "song_catalog": updated}, out_dir, batch)["song_catalog"]
+    return snapshots.publish_buckets({"song_catalog": (updated, "user_id", users)}, out_dir, batch,
+                                     whole={"applied_events": fresh})["song_catalog"]
 
 
 def apply_plays(spark: SparkSession, root: str) -> DataFrame:
     """Play counts and last-played times after applying the play log once."""
     out = new_run_dir(spark, "apply-plays")
-    path = apply_play_batch(spark, table(spark, root, "song_catalog"),
-                            table(spark, root, "play_log"), out, "plays-0")
-    return spark.read.parquet(path).select("user_id", "song_id", "playcount", "last_played")
+    apply_play_batch(spark, table(spark, root, "song_catalog"), table(spark, root, "play_log"), out, "plays-0")
+    return snapshots.read_current(spark, os.path.join(out, "song_catalog"), table_schema("song_catalog")).select("user_id", "song_id", "playcount", "last_played")
 
 
 def apply_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -38,12 +38,13 @@ def playlist_state(spark: SparkSession, root: str) -> DataFrame:
 def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed: DataFrame,
                      songs: DataFrame, catalog: DataFrame, current_playlists: DataFrame | None,
                      current_entries: DataFrame | None, out_dir: str, snapshot: str,
-                     batch_id: int | None = None) -> tuple[str, str, str]:
+                     batch_id: int | None = None, buckets: list[int] | None = None) -> tuple[str, str, str]:
     """Rebuild the playlists of every user in the feeds and publish the three tables.
 
     Covers use `songs`; store tracks embedded in kept entries are then
     upserted into `catalog` as type-7 songs. Users absent from the feeds keep
-    their playlists and entries.
+    their playlists and entries. With `buckets`, the current tables hold only
+    these buckets of users, and only these are written.
     """
     pl = playlists.kept_playlists(playlist_feed)
     en = playlists.entries_of(playlists.latest_entries(entry_feed), pl)
@@ -55,8 +56,12 @@ def reload_playlists(spark: SparkSession, playlist_feed: DataFrame, entry_feed:
     if current_entries is not None:
         entries_ = playlists.replace_playlists(current_entries, entries_, users)
     catalog = maintenance.upsert_rows(catalog, embedded_rows(en), ["user_id", "song_id"])
-    paths = snapshots.publish_all(
-        {"playlists": table_, "entries": entries_, "song_catalog": catalog}, out_dir, snapshot, batch_id)
+    tables = {"playlists": table_, "entries": entries_, "song_catalog": catalog}
+    if buckets is None:
+        paths = snapshots.publish_all(tables, out_dir, snapshot, batch_id)
+    else:
+        paths = snapshots.publish_buckets({name: (df, "user_id", buckets) for name, df in tables.items()},
+                                          out_dir, snapshot, batch_id)
     return paths["playlists"], paths["entries"], paths["song_catalog"]
 
 

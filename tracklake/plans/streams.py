@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.functions.schemas import SONG_COLUMNS, table_schema
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.plans.playlists import reload_playlists
-from tracklake.operators.playlists import PLAYLIST_COLUMNS
+from tracklake.operators.playlists import PLAYLIST_SCHEMA
 from tracklake.session import new_run_dir
 from tracklake.sources import snapshots
 from tracklake.sources.tables import stream_table
@@ -46,13 +46,7 @@ def run_playlist_sync(spark: SparkSession, root: str, out: str,
         stream_table(spark, root, "entry_feed", max_files_per_trigger),
         table(spark, root, "song_catalog"), out, reload_playlists)
     query.awaitTermination()
-    path = snapshots.current_path(spark, os.path.join(out, "playlists"))
-    if path is None:
-        return spark.createDataFrame(
-            [], "user_id bigint, playlist_id string, name string, type string, arturl string, "
-                "token string, recent bigint, description string, share_state string, "
-                "n_entries bigint")
-    return spark.read.parquet(path).select(*PLAYLIST_COLUMNS)
+    return snapshots.read_current(spark, os.path.join(out, "playlists"), PLAYLIST_SCHEMA)
 
 
 def stream_playlist_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ compares it with the sync state, which remembers the order key (integer
 modification time, page, slot) and tombstone flag of the newest record
 applied per song. Only records newer than the state change the catalog, so
 late or replayed records never overwrite newer ones and a deleted song is
-not brought back. The new catalog, artists table and state are written as
-snapshots named after the batch id and published together by one record; a
+not brought back. Catalog and state are kept in buckets of users, artists in
+buckets of their own, and a batch reads and writes only the buckets that its
+records touch. They are named after the batch id and published together by one record; a
 batch id already published is skipped, and a batch that stopped before its
 record starts over from the state before it. Spark commits the stream offsets only after the
 batch function returns, so the sync mark moves after the write.
@@ -45,9 +46,9 @@ def apply_track_batch(spark: SparkSession, records: DataFrame, out_dir: str,
     catalog_dir = os.path.join(out_dir, "song_catalog")
     state_dir = os.path.join(out_dir, "sync_state")
     artists_dir = os.path.join(out_dir, "artists")
-    catalog = snapshots.read_current(spark, catalog_dir, table_schema("song_catalog"))
-    state = snapshots.read_current(spark, state_dir, _STATE_SCHEMA)
-    artists = snapshots.read_current(spark, artists_dir, _ARTIST_SCHEMA)
+    users = snapshots.buckets_in(records, "user_id")
+    catalog = snapshots.read_current(spark, catalog_dir, table_schema("song_catalog"), users)
+    state = snapshots.read_current(spark, state_dir, _STATE_SCHEMA, users)
 
     newest = latest_tracks(records).withColumn("_mod", int_value("last_modified_timestamp"))
     keyed = newest.withColumn("song_id", track_song_id())
@@ -72,10 +73,13 @@ def apply_track_batch(spark: SparkSession, records: DataFrame, out_dir: str,
         F.get("artist_id", 0).alias("artist_id"), first_url("artist_art_ref").alias("artistart"),
         int_value("last_modified_timestamp").alias("mod"), "page", "slot",
     ).filter(F.col("artist_id").isNotNull())
+    named = snapshots.buckets_in(seen_art, "artist_id")
+    artists = snapshots.read_current(spark, artists_dir, _ARTIST_SCHEMA, named)
     artists = latest(artists.unionByName(seen_art), ["artist_id"], ["mod", "page", "slot"])
 
-    snapshots.publish_all({"sync_state": state, "artists": artists, "song_catalog": updated},
-                          out_dir, batch, batch_id)
+    snapshots.publish_buckets({
+        "sync_state": (state, "user_id", users), "artists": (artists, "artist_id", named),
+        "song_catalog": (updated, "user_id", users)}, out_dir, batch, batch_id)
     fresh.unpersist()
 
 
@@ -90,8 +94,8 @@ def start_library_sync(spark: SparkSession, feed: DataFrame, start_catalog: Data
     """
     catalog_dir = os.path.join(out_dir, "song_catalog")
     if snapshots.current_path(spark, catalog_dir) is None:
-        snapshots.publish(start_catalog.select(*SONG_COLUMNS).dropDuplicates(), catalog_dir,
-                          "initial")
+        first = start_catalog.select(*SONG_COLUMNS).dropDuplicates()
+        snapshots.publish_buckets({"song_catalog": (first, "user_id", [])}, out_dir, "initial")
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         if batch_id in snapshots.published_batches(batch_df.sparkSession, catalog_dir):

@@ -6,7 +6,8 @@ Each batch first stores its raw records under a folder named after the batch
 id (rewritten, not duplicated, if the batch is replayed), sorted by a hash
 bucket of the user, then rebuilds every touched user's playlists and entries
 from all of that user's records seen so far, skipping row groups of untouched
-buckets, and publishes new snapshots. Users not in the batch keep their rows.
+buckets, and publishes new files for the touched buckets of the three tables.
+Users not in the batch keep their rows.
 The final state equals a full reload of the same feeds, whatever the batch
 boundaries, arrival order, replays or restarts.
 """
@@ -20,19 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tracklake.functions.schemas import table_schema
+from tracklake.operators.playlists import ENTRY_SCHEMA, PLAYLIST_SCHEMA
 from tracklake.sources import snapshots
 
 _FEEDS = ("playlist_feed", "entry_feed")
-# Stored records carry a hash bucket of the user and are sorted by it in every
-# file, so reading the buckets a batch touched skips the other row groups.
-BUCKETS = 256
-
-
-def user_bucket() -> F.Column:
-    """Hash bucket of a row's user, 0 to BUCKETS - 1."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
-
-
 def envelopes(playlist_stream: DataFrame, entry_stream: DataFrame) -> DataFrame:
     """One stream of (feed, user_id, record JSON) from the two feed streams."""
     def wrap(df: DataFrame, name: str) -> DataFrame:
@@ -59,7 +51,7 @@ def start_playlist_sync(spark: SparkSession, playlist_stream: DataFrame, entry_s
     """Start the sync stream.
 
     `reload(spark, playlist_records, entry_records, cover_songs, catalog,
-    current_playlists, current_entries, out_dir, snapshot, batch_id)`
+    current_playlists, current_entries, out_dir, snapshot, batch_id, buckets)`
     rebuilds the users in the records and publishes the tables. Covers are
     taken from `songs`, the catalog as it was when the stream started.
     """
@@ -69,22 +61,24 @@ def start_playlist_sync(spark: SparkSession, playlist_stream: DataFrame, entry_s
         done = snapshots.published_batches(session, os.path.join(out_dir, "playlists"))
         if batch_id in done:
             return
-        batch_df = batch_df.withColumn("bucket", user_bucket()).persist()
+        batch_df = batch_df.withColumn("bucket", snapshots.bucket_of("user_id")).persist()
         for feed in _FEEDS:
             (batch_df.filter(F.col("feed") == feed).select("record", "user_id", "bucket")
              .sortWithinPartitions("bucket").write.mode("overwrite")
              .parquet(os.path.join(out_dir, "records", feed, f"batch={batch_id}")))
         users = batch_df.select("user_id").distinct()
-        # At most BUCKETS small integers come back to the driver.
-        buckets = [r["bucket"] for r in batch_df.select("bucket").distinct().collect()]
+        buckets = snapshots.buckets_in(batch_df, "user_id")
         pl = _records(session, out_dir, "playlist_feed", buckets).join(users, "user_id", "left_semi")
         en = _records(session, out_dir, "entry_feed", buckets).join(users, "user_id", "left_semi")
-        def current(name: str) -> DataFrame | None:
-            path = snapshots.current_path(session, os.path.join(out_dir, name))
-            return session.read.parquet(path) if path else None
 
-        reload(session, pl, en, songs, current("song_catalog") or songs, current("playlists"),
-               current("entries"), out_dir, f"batch-{batch_id:09d}", batch_id)
+        def current(name: str, schema) -> DataFrame | None:
+            folder = os.path.join(out_dir, name)
+            known = snapshots.current_path(session, folder)
+            return snapshots.read_current(session, folder, schema, buckets) if known else None
+
+        reload(session, pl, en, songs, current("song_catalog", table_schema("song_catalog")) or songs,
+               current("playlists", PLAYLIST_SCHEMA), current("entries", ENTRY_SCHEMA), out_dir,
+               f"batch-{batch_id:09d}", batch_id, buckets)
         batch_df.unpersist()
 
     stream = envelopes(playlist_stream, entry_stream)
