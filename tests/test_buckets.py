@@ -37,7 +37,7 @@ def changed(before, after):
 
 
 def bucket(spark, user):
-    return spark.range(1).select(F.lit(user).cast("long").alias("user_id")).select(snapshots.bucket_of("user_id")).first()[0]
+    return spark.range(1).select(F.lit(user).cast("long").alias("user_id")).select(snapshots.bucket_of("user_id", snapshots.BUCKETS)).first()[0]
 
 
 def titles(spark, folder):

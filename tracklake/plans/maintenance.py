@@ -53,7 +53,7 @@ def apply_play_batch(spark: SparkSession, songs: DataFrame, plays: DataFrame, ou
     applied_ids = None
     if applied.limit(1).count():
         applied_ids = spark.read.parquet(*[r["path"] for r in applied.select("path").collect()])
-    users = snapshots.buckets_in(plays, "user_id")
+    users = snapshots.buckets_in(plays, "user_id", snapshots.bucket_count(spark, out_dir))
     catalog_dir = os.path.join(out_dir, "song_catalog")
     if snapshots.current_path(spark, catalog_dir):
         songs = snapshots.read_current(spark, catalog_dir, table_schema("song_catalog"), users)

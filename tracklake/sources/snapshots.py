@@ -23,34 +23,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _LOG_SCHEMA = ("table_name string, snapshot string, path string, published_at timestamp, batch_id bigint, "
-               "buckets map<int,string>")
-BUCKETS = 256
+               "buckets map<int,string>, n_buckets int")
 BUCKET = "bucket"
+# How many buckets a folder's tables get with their first snapshot. A bucket should
+# hold a few GB; small tables want few, as each bucket is a file at least.
+BUCKETS_SETTING, BUCKETS = "spark.tracklake.buckets", 32
 
 
-def bucket_of(key: str) -> Column:
-    """Bucket of a row by its key, 0 to BUCKETS - 1."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+def bucket_count(spark: SparkSession, out_dir: str) -> int:
+    """Number of buckets of the tables in a folder: as recorded, else as the session says."""
+    log = _whole_log(spark, os.path.join(out_dir, "any")).agg(F.max("n_buckets")).first()[0]
+    return log or int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
 
 
-def buckets_in(rows: DataFrame, key: str) -> list[int]:
-    """The buckets that the rows belong to: at most BUCKETS small numbers."""
-    return sorted(r[0] for r in rows.select(bucket_of(key)).distinct().collect())
+def bucket_of(key: str, n: int) -> Column:
+    """Bucket of a row by its key, 0 to n - 1."""
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
+def buckets_in(rows: DataFrame, key: str, n: int) -> list[int]:
+    """The buckets that the rows belong to: at most n small numbers."""
+    return sorted(r[0] for r in rows.select(bucket_of(key, n)).distinct().collect())
 
 
 def _log_path(table_dir: str) -> str:
     return os.path.join(os.path.dirname(table_dir), "published")
 
 
-def published_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table's log of published snapshots; empty before the first."""
+def _whole_log(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(table_dir))
-        return log.filter(F.col("table_name") == os.path.basename(table_dir))
+        return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(table_dir))
     except AnalysisException:
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
+def published_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's log of published snapshots; empty before the first."""
+    return _whole_log(spark, table_dir).filter(F.col("table_name") == os.path.basename(table_dir))
+
+
 def write_snapshot(df: DataFrame, table_dir: str, snapshot: str) -> str:
     """Write df as snapshot `snapshot` of the table without publishing it yet.
 
@@ -67,7 +78,8 @@ def write_snapshot(df: DataFrame, table_dir: str, snapshot: str) -> str:
 
 
 def mark_published(spark: SparkSession, paths: dict[str, str], snapshot: str,
-                   batch_id: int | None = None, buckets: dict[str, dict[int, str]] | None = None) -> None:
+                   batch_id: int | None = None, buckets: dict[str, dict[int, str]] | None = None,
+                   n_buckets: int | None = None) -> None:
     """Record written snapshots, by table folder, as the newest versions of their tables.
 
     `buckets` names the files of each bucket, for tables that are kept in buckets.
@@ -76,7 +88,7 @@ def mark_published(spark: SparkSession, paths: dict[str, str], snapshot: str,
     """
     now = dt.datetime.now(dt.timezone.utc)
     entries = spark.createDataFrame(
-        [(os.path.basename(d), snapshot, path, now, batch_id, (buckets or {}).get(d)) for d, path in paths.items()], _LOG_SCHEMA
+        [(os.path.basename(d), snapshot, path, now, batch_id, (buckets or {}).get(d), n_buckets) for d, path in paths.items()], _LOG_SCHEMA
     )
     entries.coalesce(1).write.mode("append").parquet(_log_path(next(iter(paths))))
 
@@ -106,6 +118,7 @@ def publish_buckets(tables: dict[str, tuple[DataFrame, str, list[int]]], out_dir
     without buckets.
     """
     spark = next(iter(tables.values()))[0].sparkSession
+    n = bucket_count(spark, out_dir)
     paths = {os.path.join(out_dir, name): write_snapshot(df, os.path.join(out_dir, name), snapshot)
              for name, df in (whole or {}).items()}
     files = {}
@@ -113,11 +126,11 @@ def publish_buckets(tables: dict[str, tuple[DataFrame, str, list[int]]], out_dir
         table_dir = os.path.join(out_dir, name)
         last = _newest(spark, table_dir)
         kept = {b: f for b, f in ((last and last["buckets"]) or {}).items() if b not in touched}
-        path = write_snapshot(df.withColumn(BUCKET, bucket_of(key)), table_dir, snapshot)
+        path = write_snapshot(df.withColumn(BUCKET, bucket_of(key, n)), table_dir, snapshot)
         written = spark.read.schema(f"{BUCKET} int").parquet(path).distinct().collect()
         paths[table_dir] = path
         files[table_dir] = kept | {r[0]: os.path.join(path, f"{BUCKET}={r[0]}") for r in written}
-    mark_published(spark, paths, snapshot, batch_id, files)
+    mark_published(spark, paths, snapshot, batch_id, files, n)
     return {os.path.basename(d): path for d, path in paths.items()}
 
 

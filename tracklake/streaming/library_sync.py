@@ -46,7 +46,8 @@ def apply_track_batch(spark: SparkSession, records: DataFrame, out_dir: str,
     catalog_dir = os.path.join(out_dir, "song_catalog")
     state_dir = os.path.join(out_dir, "sync_state")
     artists_dir = os.path.join(out_dir, "artists")
-    users = snapshots.buckets_in(records, "user_id")
+    n = snapshots.bucket_count(spark, out_dir)
+    users = snapshots.buckets_in(records, "user_id", n)
     catalog = snapshots.read_current(spark, catalog_dir, table_schema("song_catalog"), users)
     state = snapshots.read_current(spark, state_dir, _STATE_SCHEMA, users)
 
@@ -73,7 +74,7 @@ def apply_track_batch(spark: SparkSession, records: DataFrame, out_dir: str,
         F.get("artist_id", 0).alias("artist_id"), first_url("artist_art_ref").alias("artistart"),
         int_value("last_modified_timestamp").alias("mod"), "page", "slot",
     ).filter(F.col("artist_id").isNotNull())
-    named = snapshots.buckets_in(seen_art, "artist_id")
+    named = snapshots.buckets_in(seen_art, "artist_id", n)
     artists = snapshots.read_current(spark, artists_dir, _ARTIST_SCHEMA, named)
     artists = latest(artists.unionByName(seen_art), ["artist_id"], ["mod", "page", "slot"])
 

@@ -61,13 +61,14 @@ def start_playlist_sync(spark: SparkSession, playlist_stream: DataFrame, entry_s
         done = snapshots.published_batches(session, os.path.join(out_dir, "playlists"))
         if batch_id in done:
             return
-        batch_df = batch_df.withColumn("bucket", snapshots.bucket_of("user_id")).persist()
+        n = snapshots.bucket_count(session, out_dir)
+        batch_df = batch_df.withColumn("bucket", snapshots.bucket_of("user_id", n)).persist()
         for feed in _FEEDS:
             (batch_df.filter(F.col("feed") == feed).select("record", "user_id", "bucket")
              .sortWithinPartitions("bucket").write.mode("overwrite")
              .parquet(os.path.join(out_dir, "records", feed, f"batch={batch_id}")))
         users = batch_df.select("user_id").distinct()
-        buckets = snapshots.buckets_in(batch_df, "user_id")
+        buckets = snapshots.buckets_in(batch_df, "user_id", n)
         pl = _records(session, out_dir, "playlist_feed", buckets).join(users, "user_id", "left_semi")
         en = _records(session, out_dir, "entry_feed", buckets).join(users, "user_id", "left_semi")
 
