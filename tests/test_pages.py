@@ -44,3 +44,11 @@ def test_typed_fields(spark):
     assert (first.track.store_id, first.track.year, first.track.album_art_ref[0].url) == ("T1", 2001, "u")
     assert (second.id, second.deleted, second.track) == ("f", None, None)
     assert [r.page_id for r in pages.unreadable(exported).collect()] == [1]
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    # A made-up page whose record names one field twice.
+    body = '{"data": {"items": [{"id": "a", "name": "x", "name": "y"}, {"id": "b"}]}, "kind": 1, "kind": 2}'
+    exported = spark.createDataFrame([(1, 1, "playlist", None, 0, body)], pages.table_schema("feed_pages"))
+    assert [(r.id, r.name) for r in pages.feed_records(exported, "playlist").orderBy("slot").collect()] == [("a", "y"), ("b", None)]
+    assert pages.unreadable(exported).count() == 0

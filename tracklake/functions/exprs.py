@@ -45,6 +45,11 @@ def int_value(c: str | Column) -> Column:
     return F.when(c.rlike(_INT_TEXT), digits.try_cast("bigint"))
 
 
+def is_int_text(c: str | Column) -> Column:
+    """True for an integer written as text, of any length; null for null."""
+    return col(c).rlike(_INT_TEXT)
+
+
 def strip(c: str | Column) -> Column:
     """Remove white space, tabs and line breaks included, from both ends."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")

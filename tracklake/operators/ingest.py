@@ -183,12 +183,12 @@ def live_records(records: DataFrame, include_deleted: bool = False) -> DataFrame
 _INT_FIELDS = ["rating", "track_type", "duration_millis", "creation_timestamp", "recent_timestamp"]
 
 
-def validate_tracks(records: DataFrame) -> DataFrame:
-    """Every field problem of every track record; clean records give no rows.
+def track_problems() -> Column:
+    """Every field problem of a track record, as a list of (field, problem, value); empty for a clean one.
 
     Tombstones are checked for an id and a modification time only. Problems
     are 'missing', 'blank', 'mistyped' and 'out_of_range'; `value` is the raw
-    text, null when missing. Records are reported, never dropped or changed.
+    text, null when missing.
     """
 
     def problem(cond: Column, field: str, kind: str, value: Column | None) -> Column:
@@ -219,8 +219,10 @@ def validate_tracks(records: DataFrame) -> DataFrame:
                           F.col("rating")))
     checks.append(problem(~deleted & ~ttype.isin(6, 7, 8), "track_type", "out_of_range",
                           F.col("track_type")))
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return records.select("user_id", "page", "slot", F.explode(found).alias("p")).select(
-        "user_id", "page", "slot", "p.field", "p.problem", "p.value"
-    )
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
+
+def validate_tracks(records: DataFrame) -> DataFrame:
+    """One row for each problem of each record, at its place in the feed."""
+    return records.select("user_id", "page", "slot", F.explode(track_problems()).alias("p")).select(
+        "user_id", "page", "slot", "p.field", "p.problem", "p.value")

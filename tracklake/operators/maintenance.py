@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.exprs import int_value
+from tracklake.functions.exprs import hash_order, int_value
 from tracklake.functions.schemas import SONG_COLUMNS
 from tracklake.operators.ingest import is_deleted, latest_tracks, normalize_tracks, store_songs
 from tracklake.operators.ordering import number_rows
@@ -114,15 +114,30 @@ def add_store_tracks(mutations: DataFrame, store: DataFrame, default_albumart: s
         F.unix_micros("sent_ts").alias("_created"), mutation_order().alias("added_at"),
     ).filter(F.col("_new_id").isNotNull())
     rows = store_songs(store, default_albumart, default_artistart, extra=["store_id"])
-    return adds.join(rows, "store_id").select(
-        "user_id", F.col("_new_id").alias("song_id"), "comment",
-        F.lit(0).cast("int").alias("rating"), F.lit(0).cast("bigint").alias("last_played"),
-        "discnumber", "composer", "year", "album", "title", "album_artist",
-        F.lit(ADDED_FROM_STORE_TYPE).cast("int").alias("type"), "tracknumber", "genre",
-        F.lit(0).cast("bigint").alias("playcount"), F.col("_created").alias("creation_date"),
-        "artist", "duration", "albumart", "display_name", "artistart", "videoid", "store_id",
-        "added_at",
-    )
+    return _added(adds.join(rows, "store_id")).select(*SONG_COLUMNS, "store_id", "added_at")
+
+
+def _added(rows: DataFrame) -> DataFrame:
+    """Store songs as new library songs, with the id `_new_id`, added at `_created`."""
+    given = {"song_id": F.col("_new_id"), "type": F.lit(ADDED_FROM_STORE_TYPE), "creation_date": F.col("_created")}
+    return rows.withColumns(given)
+
+
+def add_store_albums(mutations: DataFrame, store: DataFrame, default_albumart: str,
+                     default_artistart: str) -> DataFrame:
+    """New type-8 library songs: every track of the store albums that users add.
+
+    An acknowledged track create asks for the whole album of its store track;
+    a user's requests for one album count once, from the first. New song ids
+    follow from user, album and track, so a repeated run gives the same songs.
+    """
+    albums = store.select("store_id", "album_id")
+    asked = acknowledged(mutations, "track", "create").select(
+        "user_id", field("storeId").alias("store_id"), F.unix_micros("sent_ts").alias("_created"))
+    requests = asked.join(albums, "store_id").groupBy("user_id", "album_id").agg(F.min("_created").alias("_created"))
+    rows = store_songs(store, default_albumart, default_artistart, extra=["store_id", "album_id"])
+    new_id = hash_order("user_id", "album_id", "store_id")
+    return _added(requests.join(rows, "album_id").withColumn("_new_id", new_id)).select(*SONG_COLUMNS, "store_id", "album_id")
 
 
 def delete_songs(songs: DataFrame, mutations: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import ingest
+from tracklake.operators import audit, ingest
 from tracklake.plans.common import DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, table
 from tracklake.session import new_run_dir
 from tracklake.sources import pages, snapshots
@@ -59,11 +60,44 @@ def changes_since(spark: SparkSession, root: str) -> DataFrame:
     return ingest.changes_since(table(spark, root, "track_feed"), SINCE_MARK)
 
 
+@dataclass
+class Checked:
+    """A feed after its check: all records as they came, the problems of each, and how many there are of both."""
+
+    records: DataFrame
+    problems: DataFrame
+    n_records: int
+    n_problems: int
+
+
+def pass_on(records: DataFrame, problems: Column, path: str) -> Checked:
+    """Write all records with the problems found in them, in one pass that also counts both."""
+    seen = Observation()
+    checked = records.withColumn("problems", problems)
+    checked.observe(seen, F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(F.size("problems")), F.lit(0)).alias("problems")
+                    ).write.parquet(path)
+    written = records.sparkSession.read.schema(checked.schema).parquet(path)
+    return Checked(written.drop("problems"), written.filter(F.size("problems") > 0), seen.get["records"], seen.get["problems"])
+
+
 def feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Problem report of the track feed, written as a table and read back."""
-    report = ingest.validate_tracks(table(spark, root, "track_feed"))
-    path = os.path.join(new_run_dir(spark, "feed-validation"), "problems")
-    report.write.mode("overwrite").parquet(path)
+    """Pass all track records on with their problems, and report these, one row each."""
+    checked = pass_on(table(spark, root, "track_feed"), ingest.track_problems(),
+                      os.path.join(new_run_dir(spark, "feed-validation"), "track_feed"))
+    return checked.problems.select("user_id", "page", "slot", F.explode("problems").alias("p")).select(
+        "user_id", "page", "slot", "p.field", "p.problem", "p.value")
+
+
+def feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Pass all playlist, entry and station records on, and report how many records have each problem."""
+    out = new_run_dir(spark, "feed-audit")
+    feeds = [("playlist", audit.playlist_problems(), "id"), ("entry", audit.entry_problems(), "id"),
+             ("station", audit.station_problems(), "client_id")]
+    reports = [audit.problem_counts(pass_on(table(spark, root, f"{feed}_feed"), problems, os.path.join(out, f"{feed}_feed")).problems,
+                                    feed, record_id) for feed, problems, record_id in feeds]
+    report = reduce(DataFrame.unionByName, reports)
+    path = os.path.join(out, "problems")
+    report.write.parquet(path)
     return spark.read.schema(report.schema).parquet(path)
 
 

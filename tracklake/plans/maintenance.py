@@ -79,20 +79,33 @@ def apply_ratings(spark: SparkSession, root: str) -> DataFrame:
         "user_id", "song_id", "rating")
 
 
+def _publish_added(spark: SparkSession, root: str, added: DataFrame, label: str) -> None:
+    """Publish the catalog with new songs upserted."""
+    catalog = maintenance.upsert_rows(table(spark, root, "song_catalog"),
+                                      added.select(*SONG_COLUMNS), ["user_id", "song_id"])
+    snapshots.publish(catalog, os.path.join(new_run_dir(spark, label), "song_catalog"), "adds-0")
+
+
 def add_store_tracks(spark: SparkSession, root: str) -> DataFrame:
     """New songs from store adds; the catalog with them upserted is published too."""
     added = maintenance.add_store_tracks(table(spark, root, "mutation_log"),
                                          table(spark, root, "store_tracks"),
                                          DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
-    out = new_run_dir(spark, "add-store-tracks")
-    catalog = maintenance.upsert_rows(table(spark, root, "song_catalog"),
-                                      added.select(*SONG_COLUMNS), ["user_id", "song_id"])
-    snapshots.publish(catalog, os.path.join(out, "song_catalog"), "adds-0")
+    _publish_added(spark, root, added, "add-store-tracks")
     return added.select("user_id", "song_id", "store_id", "title", "artist", "album",
                         "album_artist", "type", "creation_date", "duration", "albumart",
                         "display_name")
 
 
+def add_store_albums(spark: SparkSession, root: str) -> DataFrame:
+    """New songs from adding whole store albums; the catalog with them upserted is published too."""
+    added = maintenance.add_store_albums(table(spark, root, "mutation_log"), table(spark, root, "store_tracks"),
+                                         DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART)
+    _publish_added(spark, root, added, "add-store-albums")
+    return added.select("user_id", "store_id", "song_id", "album_id", "title", "artist", "album", "album_artist",
+                        "type", "creation_date", "duration", "albumart", "display_name")
+
+
 def delete_songs(spark: SparkSession, root: str) -> DataFrame:
     """The catalog after acknowledged song deletes."""
     return maintenance.delete_songs(table(spark, root, "song_catalog"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tracklake.plans.common import (
     DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART, DEFAULT_PLAYLIST_ART, table,
 )
 from tracklake.session import new_run_dir
-from tracklake.sources import snapshots
+from tracklake.sources import pages, snapshots
 
 # Point in time of the recents feed: 2026-07-01T00:00:00Z in epoch µs.
 RECENTS_AS_OF = 1782864000000000
@@ -168,3 +169,49 @@ def library_stats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
         for c in ["n_songs", "n_albums", "n_artists", "n_playlists", "n_entries"]
     ])
+
+
+def import_libraries(spark: SparkSession, exported: DataFrame, out_dir: str, snapshot: str) -> DataFrame:
+    """First load of whole libraries from exported pages; one summary row per user of the pages.
+
+    Songs, playlists and entries follow the rules of a full load from the
+    feeds. Records are read from the pages once; the tables are written from
+    them and published together, with the artists and each user's load.
+    """
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, "steps", name)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    # Pages are numbered by export, so records that tie are told apart by their page's id as well.
+    place = F.struct("slot", "page_id")
+    tracks, playlist_feed, entry_feed = (
+        stored(pages.feed_records(exported, feed), feed).withColumn("slot", place) for feed in ("track", "playlist", "entry"))
+    songs = stored(ingest.library_snapshot(tracks, DEFAULT_ALBUM_ART, DEFAULT_ARTIST_ART), "songs")
+    pl = playlists.kept_playlists(playlist_feed)
+    en = stored(playlists.entries_of(playlists.latest_entries(entry_feed), pl), "entries")
+
+    per_user = songs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_songs"), F.sum("duration").alias("duration"))
+    users = exported.select("user_id").distinct()
+    embedded = en.select("user_id", F.col("track.store_id").alias("track_id")).filter(F.col("track_id").isNotNull()).distinct()
+    known = songs.select("user_id", F.col("song_id").alias("track_id")).unionByName(embedded)
+    counts = [
+        per_user, pl.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_playlists")),
+        en.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_entries")),
+        embedded.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_embedded")),
+        en.join(known, ["user_id", "track_id"], "left_anti").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_unresolved")),
+    ]
+    summary = reduce(lambda a, b: a.join(b, "user_id", "left"), counts, users).na.fill(0)
+    tables = {
+        "song_catalog": maintenance.upsert_rows(songs, embedded_rows(en), ["user_id", "song_id"]),
+        "playlists": playlists.playlist_table(pl, en, songs, DEFAULT_PLAYLIST_ART), "entries": playlists.entry_table(en),
+        "artists": ingest.extract_artists(tracks),
+        "load_stats": summary.withColumn("loaded_at", F.lit(dt.datetime.now(dt.timezone.utc))),
+    }
+    paths = snapshots.publish_all(tables, out_dir, snapshot)
+    return spark.read.schema(tables["load_stats"].schema).parquet(paths["load_stats"]).drop("loaded_at")
+
+
+def library_import(spark: SparkSession, root: str) -> DataFrame:
+    """Load every library from its exported feed pages and report what each user got."""
+    return import_libraries(spark, table(spark, root, "feed_pages"), new_run_dir(spark, "library-import"), "import-0")

@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 ORDER = ["sent_ts", "batch_id", "seq"]
 
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the parsed JSON of a text column as `doc`, null if it isn't complete.
+
+    Of a key that an object repeats, the last value counts. Spark otherwise
+    rejects the whole document, a choice that is made for each session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("doc", F.try_parse_json(text))
+
+
 def acknowledged(mutations: DataFrame, target: str | None = None,
                  op: str | None = None) -> DataFrame:
     """Acknowledged mutations of one target and op, with the parsed payload as `doc`.
@@ -26,7 +36,7 @@ def acknowledged(mutations: DataFrame, target: str | None = None,
         rows = rows.filter(F.col("target") == target)
     if op is not None:
         rows = rows.filter(F.col("op") == op)
-    rows = rows.withColumn("doc", F.try_parse_json("payload")).filter(F.col("doc").isNotNull())
+    rows = with_document(rows, "payload").filter(F.col("doc").isNotNull())
     return rows.dropDuplicates(["batch_id", "seq"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tracklake.functions.schemas import table_schema
 from tracklake.sources.feeds import FEED_TABLES, camel
-from tracklake.sources.mutations import field
+from tracklake.sources.mutations import field, with_document
 
 PLACE = ["page_id", "user_id", "page", "slot"]
 # Fields that records of any feed may have.
@@ -41,8 +41,7 @@ def _value(path: str, t: DataType, doc: str) -> Column:
 
 def parsed(pages: DataFrame) -> DataFrame:
     """Each page once, with its document as `doc`; null when the body isn't a complete JSON object."""
-    doc = F.try_parse_json("body")
-    pages = pages.dropDuplicates(["page_id"]).withColumn("doc", doc)
+    pages = with_document(pages.dropDuplicates(["page_id"]), "body")
     is_object = F.try_variant_get("doc", "$", "map<string,variant>").isNotNull()
     return pages.withColumn("doc", F.when(is_object, F.col("doc")))
 
