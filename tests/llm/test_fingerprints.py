@@ -3,6 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from tracklake.llm import fingerprints
+from tracklake.llm.common import LAST_ID
 from tracklake.llm.fingerprints import compared, containment, distinct_shingles, merged, resemblance, with_sketch
 
 
@@ -58,3 +60,12 @@ def test_small_tables(spark):
     assert compared(spark.createDataFrame([], schema)).count() == 0
     assert compared(spark.createDataFrame([(1, "a b")], schema)).first().near_next == 1.0
     assert compared(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], schema)).count() == 3
+
+
+def test_runs_are_even_and_in_order(spark):
+    # One far id, and a third of the rows without an id.
+    rows = [(i, i * 7 % 1000) for i in range(2000)] + [(1 << 60, 5)] + [(LAST_ID, t) for t in range(1000)]
+    docs = spark.createDataFrame([(d, (t * 2654435761) % 2**32) for d, t in rows], "doc long, tag long")
+    got = {(r.doc, r.tag): (r.next.doc, r.next.tag) for r in fingerprints.with_next(docs, ["doc", "tag"]).collect()}
+    order = sorted(got)
+    assert got == dict(zip(order, order[1:] + order[:1])) and len(got) == 3001

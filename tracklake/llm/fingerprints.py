@@ -15,7 +15,6 @@ from tracklake.llm.common import LAST_ID, read_raw
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE = 5
 SIZE = 128
-RUN = 1000  # documents whose successors are found together, on average
 
 
 def smallest(hashes: Column, k: int = SIZE) -> Column:
@@ -68,14 +67,16 @@ def as_text(sketch: Column) -> Column:
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add a struct `next`: these columns of the next row by (doc, tag); after the last row comes the first.
 
-    Rows are dealt to runs of neighbouring ids, each put in order on its own.
-    The last row of a run takes the first of the next run, found among one row
-    per run.
+    Rows are dealt to runs of neighbours, about equally many to each, and each
+    run is put in order on its own. Rows that share an id are spread by their
+    tag. The last row of a run takes the first of the next run, found among one
+    row per run; there are as many runs as shuffle partitions.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1.0, ((high or 0) - (low or 0) + 1) * RUN / max(1, n))
-    run = F.floor((F.col("doc_id").cast("double") - float(low or 0)) / width)
-    rows = docs.withColumn("run", F.coalesce(run, F.lit(LAST_ID)))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / parts for i in range(1, parts)]
+    bounds = F.lit((docs.agg(F.percentile_approx("doc", cuts)).first()[0] if cuts else None) or [LAST_ID])
+    before, here = (F.size(F.filter(bounds, test)) for test in (lambda b: b < F.col("doc"), lambda b: b == F.col("doc")))
+    rows = docs.withColumn("run", before + F.floor(F.col("tag") / 2.0**32 * (here + 1)))
     by = Window.partitionBy("run").orderBy("doc", "tag")
     heads = (rows.select("run", "doc", "tag", *columns).withColumn("place", F.row_number().over(by)).where("place = 1")
              .select("run", F.struct(*columns).alias("head")))
