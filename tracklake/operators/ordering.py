@@ -13,6 +13,8 @@ so no helper puts a whole group into one task:
   positions.
 * `latest` keeps the last record per key with `max_by`, which Spark
   aggregates partially on the map side before shuffling.
+* `block_counts` and `with_blocks` cut large groups into blocks, so that a
+  join on the group's key can be made on (key, block) instead.
 """
 
 from __future__ import annotations
@@ -109,3 +111,22 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> D
     others = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*others), F.struct(*_cols(order)))
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
+
+
+def block_counts(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Number of blocks of about `rows` rows, for groups of `by` that need more than one.
+
+    The result has at most one row for every `rows` rows of `df`.
+    """
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(rows)).cast("int")
+    return df.groupBy(*by).agg(blocks.alias("_blocks")).filter(F.col("_blocks") > 1)
+
+
+def with_blocks(df: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `_blocks`, the number of blocks of each row's group; 1 for groups not in `counts`."""
+    return df.join(counts, list(by), "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+
+
+def block_of(key: ColumnLike) -> Column:
+    """The block, from 0, of a row with this key inside a group of `_blocks` blocks."""
+    return F.pmod(F.xxhash64(key), F.col("_blocks")).cast("int")
