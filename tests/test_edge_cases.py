@@ -244,3 +244,18 @@ def test_episode_lookup_by_id(spark):
         {"episode_id": "D2", "series_id": "I1", "series_title": "s", "title": "b"}])
     ids = spark.createDataFrame([("D2",), ("D9",), ("D2",)], "episode_id string")
     assert [r["episode_id"] for r in episodes_by_id(eps, ids).collect()] == ["D2"]
+
+
+def test_thumbs_up_of_store_tracks_only(spark):
+    songs = rows_of(spark, "song_catalog", [
+        song(song_id="a", rating=5, type=7), song(song_id="b", rating=4, type=8), song(song_id="c", rating=5, type=2),
+        song(song_id="d", rating=5, type=6), song(song_id="e", rating=3, type=7), song(song_id="f", rating=None, type=8)])
+    assert [r["song_id"] for r in browse.thumbs_up(songs, store_only=True).orderBy("pos").collect()] == ["a", "b"]
+    assert browse.thumbs_up(songs).count() == 4
+
+
+def test_albums_of_a_genre_keep_songs_without_album(spark):
+    songs = rows_of(spark, "song_catalog", [
+        song(song_id="a", album=None), song(song_id="b", album="-???-"), song(song_id="c", album="Al"),
+        song(song_id="d", album="x", genre="other"), song(song_id="e", album=None, type=7)])
+    assert {r["album"] for r in browse.albums_by_facet(songs, "genre", "g").collect()} == {None, "Al"}

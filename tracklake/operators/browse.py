@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.exprs import SENTINEL, fold, hash_order
+from tracklake.operators.maintenance import ADDED_FROM_STORE_TYPE
 from tracklake.operators.ordering import number_rows, top_rows
 
 # Store tracks that are not in the user's library.
@@ -70,9 +71,16 @@ def _by_display_name() -> list:
     return [F.col("display_name").asc_nulls_first(), "song_id"]
 
 
-def thumbs_up(songs: DataFrame) -> DataFrame:
-    """Songs rated above 3, by display name; store tracks included."""
-    return _listed(songs.filter(F.col("rating") > 3), _by_display_name(), ["song_id"])
+def thumbs_up(songs: DataFrame, store_only: bool = False) -> DataFrame:
+    """Songs rated above 3, by display name.
+
+    Store tracks are included; with `store_only`, only they are listed, whether
+    or not they were added to the library.
+    """
+    rows = songs.filter(F.col("rating") > 3)
+    if store_only:
+        rows = rows.filter(F.col("type").isin(STORE_ONLY_TYPE, ADDED_FROM_STORE_TYPE))
+    return _listed(rows, _by_display_name(), ["song_id"])
 
 
 def free_purchased(songs: DataFrame) -> DataFrame:
@@ -199,12 +207,12 @@ def albums_by_facet(songs: DataFrame, column: str, name: str) -> DataFrame:
     """Albums of one artist, genre or other facet value, in the album index shape.
 
     For 'artist' the album artist is compared; for 'genre' sentinel albums are
-    also dropped; no facet has a length filter.
+    also dropped, but songs without an album stay; no facet has a length filter.
     """
     compared = "album_artist" if column == "artist" else column
     if compared not in FACET_COLUMNS + ("album_artist", "genre"):
         raise ValueError(f"albums_by_facet cannot filter on {column!r}")
     rows = library_songs(songs).filter(F.col(compared) == F.lit(name))
     if column == "genre":
-        rows = rows.filter(F.col("album") != F.lit(SENTINEL))
+        rows = rows.filter(~F.col("album").eqNullSafe(F.lit(SENTINEL)))
     return _album_groups(rows)
