@@ -11,8 +11,10 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
+import xxhash
 
 BASE = 0x9E3779B97F4A7C15
+LONG_WORD = 256  # bytes; different words of regular patterns can share a sum from about 1,000 on
 POSITION_BITS = 24  # anchors are chosen among fewer than 2**24 grams at once
 
 
@@ -66,8 +68,10 @@ def word_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
     starts, ends = edges[0::2], edges[1::2]
-    sums = prefix_sums(byte_codes()[data])
-    return starts, ends, window_hashes(sums, starts, ends)
+    codes = window_hashes(prefix_sums(byte_codes()[data]), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        codes[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return starts, ends, codes
 
 
 def _smallest(grams: np.ndarray, span: int) -> np.ndarray:
