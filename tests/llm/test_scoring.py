@@ -89,10 +89,8 @@ def test_frequent_words_are_shared_out(spark, monkeypatch):
     rows = [(i, t, i % 5 != 0) for i, t in enumerate(made_texts(60))]
     whole = scores(spark, rows)
     monkeypatch.setattr(scoring, "PART_WORDS", 100)
-    shared = scores(spark, rows)
-    assert [r[:5] for r in shared] == [(*r[:4], pytest.approx(r[4])) for r in whole]
-    np.testing.assert_allclose([r[5] for r in shared], [r[5] for r in whole], rtol=0.25, atol=1)
-    assert [r[5] for r in shared] != [r[5] for r in whole]
+    assert scores(spark, rows) == whole
+    compare(whole, expected(rows))
 
 
 def test_probabilities_add_up_to_one(tmp_path):

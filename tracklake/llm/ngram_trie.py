@@ -7,6 +7,7 @@ information needs. All look-ups take arrays and answer them together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,8 +141,13 @@ class NgramTrie:
             setattr(self, name, mapped("<u2", getattr(self, level).size))
 
     @classmethod
-    def write(cls, path: str, seen: Counts, words: int, discount: float) -> NgramTrie:
-        """Learn from trigrams, all of those with the same middle word, and map the result."""
+    def write(cls, path: str, seen: Counts, words: int, discount: float,
+              is_shared: Callable[[np.ndarray], np.ndarray] | None = None) -> NgramTrie:
+        """Learn from trigrams, all of those with the same middle word, and map the result.
+
+        Middle words for which `is_shared` is true have more trigrams elsewhere. For
+        them, the result explains only what trigrams do, and leaves all else open.
+        """
         head = np.cumsum(_new(seen.middle)) - 1
         middles = seen.middle[_new(seen.middle)]
         new_context = _new(head, seen.first)
@@ -157,7 +163,9 @@ class NgramTrie:
         order = np.argsort(trigrams)
         levels = [EliasFano.encode(v) for v in (middles, follows, contexts, trigrams[order], pointers)]
         owner = follows // words
-        values = [discount * np.bincount(owner) / in_middle, (before - discount) / in_middle[owner],
+        shared = np.zeros(len(middles), dtype=bool) if is_shared is None else is_shared(middles)
+        values = [np.where(shared, 1.0, discount * np.bincount(owner) / in_middle),
+                  np.where(shared[owner], 0.0, (before - discount) / in_middle[owner]),
                   discount * kinds / in_context, ((seen.times - discount) / in_context[context])[order]]
         with open(path, "wb") as f:
             for array in [a for _, _, *arrays in levels for a in arrays] + [quantised(v) for v in values]:

@@ -4,8 +4,9 @@ Texts become blocks of word codes once. Blocks and the parts of the model then
 exchange distinct keys, packed and sorted, never single words: each block asks
 for the totals of its words, then sends its trigrams to the parts of the model.
 A part learns from all of them, keeps them in a trie, and answers each block.
-All trigrams with one middle word share a part; very frequent middle words are
-split by the word before, each share with a bigram distribution of its own.
+All trigrams with one middle word share a part; those of very frequent middle
+words are split by the word before. What follows such a word is first added up
+over its shares, so that splitting it changes no probability.
 """
 
 from __future__ import annotations
@@ -210,6 +211,9 @@ COUNTED = ("part int, block long, numbers binary, totals binary, size long, know
            "frequent array<long>, shares array<long>")
 
 
+TRIGRAMS = "part int, block long, middle binary, first binary, last binary, times binary"
+
+
 class Router:
     """Numbers words over all parts, and finds the part of the model that a trigram belongs to."""
 
@@ -231,8 +235,15 @@ class Router:
             middle[hot] += self.words * share.astype(np.int64)
         return middle, (rolling.mix(middle.astype(np.uint64) + np.uint64(1)) % np.uint64(self.parts)).astype(np.int64)
 
+    def is_frequent(self, middle: np.ndarray) -> np.ndarray:
+        return np.isin(middle % self.words, self.frequent)
+
+    def pairs(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """One number for a frequent middle word, whatever its share, and the word after it."""
+        return np.searchsorted(self.frequent, middle % self.words) * self.words + last
 
-def _send_trigrams(shared):
+
+def _send_trigrams(shared, frequent_only: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         router = shared.value
         for batch in batches:
@@ -240,6 +251,8 @@ def _send_trigrams(shared):
                 numbers = router.numbers(batch.column("answers")[i].as_py())
                 middle, first, last, times, _ = _block(batch, i).trigrams()
                 middle, first, last = numbers[middle], numbers[first], numbers[last]
+                if frequent_only:
+                    middle, first, last, times = (x[router.is_frequent(middle)] for x in (middle, first, last, times))
                 middle, part = router.route(middle, first)
                 order = np.argsort(part, kind="stable")
                 edges = np.searchsorted(part[order], np.arange(router.parts + 1)).tolist()
@@ -259,30 +272,92 @@ def _order(middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarra
     return np.lexsort((last, first, middle))
 
 
-def _answer_trigrams(words: int, discount: float):
-    """Learn one part of the model from all blocks, and answer each block in the order that it asked."""
+def _merged(table: pa.Table) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
+    """Distinct trigrams of a part with how often learnt texts have them, and the places of those each block asked for."""
+    parts = [[unpacked(x).astype(np.int64) for x in _binaries(table, c)] for c in ("middle", "first", "last", "times")]
+    sizes = [len(x) for x in parts[0]]
+    middle, first, last, times = (np.concatenate(p) for p in parts)
+    del parts
+    order = _order(middle, first, last)
+    middle, first, last = middle[order], first[order], last[order]
+    new = (np.diff(middle, prepend=-1) != 0) | (np.diff(first, prepend=-1) != 0) | (np.diff(last, prepend=-1) != 0)
+    times = np.add.reduceat(times[order], np.flatnonzero(new))
+    which = np.empty(len(order), dtype=np.int64)
+    which[order] = np.cumsum(new) - 1
+    return (middle[new], first[new], last[new], times), np.split(which, np.cumsum(sizes)[:-1])
+
+
+def _ask_for_pairs(shared):
+    """A part's pairs of a frequent word and the next one, each with the number of words seen before it there."""
+    def run(table: pa.Table) -> pa.Table:
+        router = shared.value
+        (middle, _, last, times), _ = _merged(table)
+        pairs, which = np.unique(router.pairs(middle, last), return_inverse=True)
+        before = np.bincount(which, weights=times > 0).astype(np.int64)
+        home = (rolling.mix(pairs.astype(np.uint64)) % np.uint64(router.parts)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        edges = np.searchsorted(home[order], np.arange(router.parts + 1)).tolist()
+        spans = [(h, order[s:e]) for h, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
+        return pa.table({"home": pa.array([h for h, _ in spans], pa.int32()),
+                         "part": pa.array([table.column("part")[0].as_py()] * len(spans), pa.int32()),
+                         "pairs": [packed(pairs[at]) for _, at in spans], "before": [packed(before[at]) for _, at in spans]})
+    return run
+
+
+def _count_pairs(words: int):
+    """Add up what the parts know of each pair, tell them, and sum up each frequent word."""
     def run(table: pa.Table) -> pa.Table:
-        parts = [[unpacked(x).astype(np.int64) for x in _binaries(table, c)] for c in ("middle", "first", "last", "times")]
-        sizes = [len(x) for x in parts[0]]
-        middle, first, last, times = (np.concatenate(p) for p in parts)
-        del parts
-        order = _order(middle, first, last)
-        middle, first, last = middle[order], first[order], last[order]
-        new = (np.diff(middle, prepend=-1) != 0) | (np.diff(first, prepend=-1) != 0) | (np.diff(last, prepend=-1) != 0)
-        times = np.add.reduceat(times[order], np.flatnonzero(new))
-        middle, first, last = middle[new], first[new], last[new]
+        asked = [unpacked(x).astype(np.int64) for x in _binaries(table, "pairs")]
+        pairs, which = np.unique(np.concatenate(asked), return_inverse=True)
+        before = np.bincount(which, weights=np.concatenate([unpacked(x) for x in _binaries(table, "before")])).astype(np.int64)
+        heads, owner = np.unique(pairs // words, return_inverse=True)
+        sums = {"heads": heads, "seen": np.bincount(owner, weights=before).astype(np.int64),
+                "kinds": np.bincount(owner, weights=before > 0).astype(np.int64)}
+        answers = np.split(which, np.cumsum([len(a) for a in asked])[:-1])
+        return pa.table({
+            "part": table.column("part"), "pairs": table.column("pairs"), "before": [packed(before[a]) for a in answers],
+            **{k: pa.array([v.tolist() if i == 0 else [] for i in range(table.num_rows)], pa.list_(pa.int64())) for k, v in sums.items()}})
+    return run
+
+
+PAIRS = "part int, pairs binary, before binary, heads array<long>, seen array<long>, kinds array<long>"
+
+
+def _answer_trigrams(shared, seen_after: np.ndarray, kinds_after: np.ndarray, discount: float):
+    """Learn one part of the model from all blocks, and answer each block in the order that it asked.
+
+    For each frequent word, `seen_after` and `kinds_after` have the number of
+    pairs of words seen around it, and of words seen after it.
+    """
+    def run(table: pa.Table, counted: pa.Table) -> pa.Table:
+        router = shared.value
+        (middle, first, last, times), asked = _merged(table)
+        pairs, before = (np.concatenate([np.zeros(0, np.int64), *[unpacked(x).astype(np.int64) for x in _binaries(counted, c)]])
+                         for c in ("pairs", "before"))
+        order = np.argsort(pairs)
+        pairs, before = pairs[order], before[order]
+
+        def with_pairs(at: slice, explained: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            hot = np.flatnonzero(router.is_frequent(middle[at]))
+            if len(hot):
+                pair = router.pairs(middle[at][hot], last[at][hot])
+                n, seen, kinds = before[np.searchsorted(pairs, pair)], seen_after[pair // router.words], kinds_after[pair // router.words]
+                follows = np.where(n > 0, (n - discount) / np.maximum(seen, 1), 0.0)
+                rest = np.where(seen > 0, discount * kinds / np.maximum(seen, 1), 1.0)
+                explained[hot] += left[hot] * restored(quantised(follows))
+                left[hot] *= restored(quantised(rest))
+            return quantised(explained), quantised(left)
+
+        pieces = [slice(at, at + SLICE) for at in range(0, len(middle), SLICE)]
         seen = times > 0
         if seen.any():
             with tempfile.TemporaryDirectory() as folder:
-                trie = NgramTrie.write(os.path.join(folder, "trigrams"), Counts(*(x[seen] for x in (middle, first, last, times))), words, discount)
-                replies = [list(map(quantised, trie.query(*(x[at:at + SLICE] for x in (middle, first, last)))))
-                           for at in range(0, len(middle), SLICE)]
-                explained, left = map(np.concatenate, zip(*replies))
+                trie = NgramTrie.write(os.path.join(folder, "trigrams"), Counts(*(x[seen] for x in (middle, first, last, times))),
+                                       router.words, discount, router.is_frequent)
+                replies = [with_pairs(at, *trie.query(middle[at], first[at], last[at])) for at in pieces]
         else:
-            explained, left = quantised(np.zeros(len(middle))), quantised(np.ones(len(middle)))
-        which = np.empty(len(order), dtype=np.int64)
-        which[order] = np.cumsum(new) - 1
-        asked = np.split(which, np.cumsum(sizes)[:-1])
+            replies = [with_pairs(at, np.zeros(len(middle[at])), np.ones(len(middle[at]))) for at in pieces]
+        explained, left = map(np.concatenate, zip(*replies))
         return pa.table({"part": table.column("part"), "block": table.column("block"),
                          "explained": [packed(explained[a]) for a in asked], "left": [packed(left[a]) for a in asked]})
     return run
@@ -351,8 +426,18 @@ def scored(docs: DataFrame, learn: Column, discount: float = DISCOUNT) -> DataFr
 
     answers = counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "numbers", "totals"))).alias("answers"))
     asking = blocks.drop("words").join(answers, "block")
-    replies = saved(asking.mapInArrow(_send_trigrams(router), "part int, block long, middle binary, first binary, last binary, times binary")
-                    .groupBy("part").applyInArrow(_answer_trigrams(sizes[-1], discount), "part int, block long, explained binary, left binary"),
+    seen, kinds = (np.zeros(len(shares), dtype=np.int64) for _ in range(2))
+    pairs = spark.createDataFrame([], PAIRS)
+    if shares:
+        pairs = saved(asking.mapInArrow(_send_trigrams(router, frequent_only=True), TRIGRAMS)
+                      .groupBy("part").applyInArrow(_ask_for_pairs(router), "home int, part int, pairs binary, before binary")
+                      .groupBy("home").applyInArrow(_count_pairs(sizes[-1]), PAIRS), "pairs")
+        for s in (pairs.select(F.explode(F.arrays_zip("heads", "seen", "kinds")).alias("s")).groupBy("s.heads")
+                  .agg(F.sum("s.seen").alias("seen"), F.sum("s.kinds").alias("kinds")).collect()):  # one row for each frequent word
+            seen[s.heads], kinds[s.heads] = s.seen, s.kinds
+    replies = saved(asking.mapInArrow(_send_trigrams(router), TRIGRAMS).groupBy("part")
+                    .cogroup(pairs.select("part", "pairs", "before").groupBy("part"))
+                    .applyInArrow(_answer_trigrams(router, seen, kinds, discount), "part int, block long, explained binary, left binary"),
                     "replies")
     replies = replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "explained", "left"))).alias("replies"))
     sums = (asking.join(replies, "block").mapInArrow(
