@@ -4,9 +4,11 @@ import datetime as dt
 import json
 import random
 
+import pyarrow as pa
 import pytest
 
 from tracklake.functions.schemas import SONG_COLUMNS, table_schema
+from tracklake.operators import replay
 from tracklake.plans.maintenance import replay_mutations
 
 START = dt.datetime(2026, 1, 1)
@@ -138,3 +140,17 @@ def test_delete_then_create_and_create_then_delete(spark, current):
     out = replay_mutations(*current, spark.createDataFrame(log, table_schema("mutation_log")))
     assert [r.station_id for r in out["stations"].collect()] == ["fresh"]
     assert out["song_catalog"].count() == 2 and out["entries"].count() == 3
+
+
+def test_many_playlists_are_folded_together(monkeypatch):
+    monkeypatch.setattr(replay, "FOLDED", 2)
+    old = [{"entry_id": e, "track_id": "T", "source": "2"} for e in "ab"]
+    made, gone, new = ({"change": c, "entry_id": e, "track_id": "U", "source": "1"}
+                       for c, e in (("playlist create", None), ("entry delete", "a"), ("entry create", "c")))
+    move = {"change": "entry update", "entry_id": "b", "preceding": "c", "following": None}
+    batch = pa.RecordBatch.from_pylist([
+        {"user_id": u, "playlist_id": f"p{u}", "entries": entries, "changes": changes} for u, entries, changes in
+        [(1, old, [made, gone, new, move]), (2, None, [made, new]), (3, None, [new]), (4, old, [made]), (5, old, [gone])]])
+    folded = [r for out in replay._fold_playlists(iter([batch])) for r in out.to_pylist()]
+    assert [(r["user_id"], "".join(e["entry_id"] for e in r["folded"])) for r in folded] == [
+        (1, "cb"), (2, "c"), (3, ""), (4, "ab"), (5, "b")]

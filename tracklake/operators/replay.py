@@ -9,7 +9,9 @@ playlist and stations of one seed are folded step by step.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tracklake.operators.maintenance import (
 from tracklake.sources.mutations import ORDER, acknowledged, field
 
 PLAYLIST_FIELDS = ["name", "description", "share_state"]
+FOLDED = 100  # playlists whose entries a task turns into Python objects at a time
 
 
 def replay_songs(songs: DataFrame, store: DataFrame, mutations: DataFrame, default_albumart: str,
@@ -83,34 +86,42 @@ def replay_playlists(playlists: DataFrame, mutations: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-_ENTRIES = "user_id bigint, playlist_id string, pos int, entry_id string, track_id string, source string"
+_ENTRY = "struct<entry_id:string,track_id:string,source:string>"
+_CHANGE = ["change", "entry_id", "track_id", "source", "preceding", "following"]
 
 
-def _fold_entries(key, entries: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    """Apply one playlist's changes in order to its entries."""
-    entries = entries.sort_values(["absolute_position", "entry_id"])
-    ids = list(entries["entry_id"])
-    held = {e: (t, s) for e, t, s in zip(ids, entries["track_id"], entries["source"])}
+def _fold_entries(entries: list[dict], changes: list[dict]) -> list[dict]:
+    """Apply one playlist's changes to its entries, both in order."""
+    held = {e["entry_id"]: e for e in entries}
+    ids = [e["entry_id"] for e in entries]
     exists = False
-    for c in changes.sort_values(ORDER, na_position="first").itertuples(index=False):
-        if c.change == "playlist create":
+    for c in changes:
+        change, entry = c["change"], c["entry_id"]
+        if change == "playlist create":
             exists = True
-        elif c.change == "playlist delete":
+        elif change == "playlist delete":
             exists, ids, held = False, [], {}
-        elif c.change == "entry create":
-            if exists and len(ids) < PLAYLIST_LIMIT and c.entry_id not in held:
-                ids.append(c.entry_id)
-                held[c.entry_id] = (c.track_id, c.source)
-        elif c.entry_id in held and c.change == "entry delete":
-            ids.remove(c.entry_id)
-            del held[c.entry_id]
-        elif c.change == "entry update":
-            move_entry(ids, held, c.entry_id, c.preceding, c.following)
-    user, playlist = key
-    return pd.DataFrame({
-        "user_id": [user] * len(ids), "playlist_id": [playlist] * len(ids), "pos": range(1, len(ids) + 1),
-        "entry_id": ids, "track_id": [held[e][0] for e in ids], "source": [held[e][1] for e in ids]},
-        dtype=object)  # an empty list would become a column of floats
+        elif change == "entry create":
+            if exists and len(ids) < PLAYLIST_LIMIT and entry not in held:
+                ids.append(entry)
+                held[entry] = {"entry_id": entry, "track_id": c["track_id"], "source": c["source"]}
+        elif entry in held and change == "entry delete":
+            ids.remove(entry)
+            del held[entry]
+        elif change == "entry update":
+            move_entry(ids, held, entry, c["preceding"], c["following"])
+    return [held[e] for e in ids]
+
+
+def _fold_playlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the playlists of a batch, one in each row."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, FOLDED):
+            part = batch.slice(at, FOLDED)
+            folded = [_fold_entries(e or [], c) for e, c in zip(part.column("entries").to_pylist(), part.column("changes").to_pylist())]
+            kind = pa.list_(pa.struct([(f, pa.string()) for f in ("entry_id", "track_id", "source")]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("user_id"), part.column("playlist_id"), pa.array(folded, kind)], names=["user_id", "playlist_id", "folded"])
 
 
 def replay_entries(playlists: DataFrame, entries: DataFrame, mutations: DataFrame) -> DataFrame:
@@ -143,8 +154,15 @@ def replay_entries(playlists: DataFrame, entries: DataFrame, mutations: DataFram
         "change", F.lit("playlist create"))
     log = log.unionByName(present, allowMissingColumns=True)
 
-    folded = entries.join(touched, keys, "left_semi").groupBy(*keys).cogroup(
-        log.groupBy(*keys)).applyInPandas(_fold_entries, _ENTRIES)
+    held = entries.join(touched, keys, "left_semi").groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct("absolute_position", "entry_id", "track_id", "source"))).alias("entries"))
+    steps = log.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*ORDER, *_CHANGE))).alias("changes"))
+    folded = steps.join(held, keys, "left").select(
+        *keys, F.transform("entries", lambda e: F.struct(e["entry_id"], e["track_id"], e["source"])).cast(f"array<{_ENTRY}>").alias("entries"),
+        F.transform("changes", lambda c: F.struct(*[c[f].alias(f) for f in _CHANGE])).alias("changes"),
+    ).mapInArrow(_fold_playlists, f"user_id bigint, playlist_id string, folded array<{_ENTRY}>").select(
+        *keys, F.posexplode("folded").alias("pos", "_entry")).select(
+        *keys, (F.col("pos") + 1).alias("pos"), "_entry.*")
     place = Window.partitionBy(*keys).orderBy("absolute_position", "entry_id")
     return entries.join(touched, keys, "left_anti").select(
         *keys, F.row_number().over(place).alias("pos"), "entry_id", "track_id", "source").unionByName(folded)
