@@ -1,5 +1,6 @@
 """Joins that cut large groups into blocks give the same rows, however small the blocks are."""
 
+from hashlib import md5
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -59,3 +60,22 @@ def test_stations_drawing_on_many_blocks(spark):
 
     whole = sample(100_000)
     assert whole and sample(3) == whole
+
+
+def test_few_candidates_of_a_station_in_a_large_pool(spark, monkeypatch):
+    pools = spark.createDataFrame([(u, f"r{u}", "genre", "Rock") for u in range(8)],
+                                  "user_id bigint, station_id string, kind string, key string")
+    tracks = spark.range(4000).selectExpr("'genre' as kind", "'Rock' as key", "concat('T', id) as track_id")
+    heard = {(u, f"T{i}") for u in range(4) for i in range(0, 4000, u + 2)}
+    recent = spark.createDataFrame(sorted(heard), "user_id bigint, track_id string")
+    want = {}
+    for u in range(8):
+        places = [md5(f"7:r{u}:T{i}".encode()).hexdigest() + f"T{i}" for i in range(4000) if (u, f"T{i}") not in heard]
+        want[u] = sorted(places)[:10]
+    for spare in (discovery.SPARE, 0):  # without spare ones, about half of the stations look again
+        monkeypatch.setattr(discovery, "SPARE", spare)
+        got = {}
+        for r in discovery.station_candidates(pools, tracks, recent, 7, 10, track_block=50).collect():
+            got.setdefault(r["user_id"], []).append(r["_place"])
+        assert {u: sorted(places)[:10] for u, places in got.items()} == want
+        assert spare == 0 or max(map(len, got.values())) < 100  # of 80 blocks with 10 each
