@@ -11,7 +11,7 @@ only songs holding the query's rarest three-character piece.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.exprs import contains_like
@@ -135,9 +135,11 @@ def local_hits(songs: DataFrame, asked: DataFrame, n: int = 10) -> DataFrame:
     by = ["user_id", "q", "section"]
     hits = found.select("user_id", "q", F.explode(sections).alias("_hit")).select("user_id", "q", "_hit.*")
     copies = F.when(F.col("section") == "tracks", F.count(F.lit(1))).otherwise(1).cast("int")
-    rows = hits.groupBy(*by, "name", "artist", "id").agg(copies.alias("_copies")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     order = [F.col(c).asc_nulls_first() for c in ("name", "artist", "id")]
+    # Each task drops what comes after its first n names before hits are shuffled.
+    near = hits.withColumn("_place", F.dense_rank().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("_place") <= n)
+    rows = near.groupBy(*by, "name", "artist", "id").agg(copies.alias("_copies")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return top_rows(rows, by, order, n).select(*by, "pos", "id", "name")
 
 
