@@ -1,5 +1,6 @@
 """Joins that cut large groups into blocks give the same rows, however small the blocks are."""
 
+from functools import partial
 from hashlib import md5
 from itertools import combinations
 
@@ -25,6 +26,15 @@ def test_shared_listeners_of_a_listener_in_many_blocks(spark):
         assert {(r["a"], r["b"]): r["shared"] for r in got} == want
 
 
+def test_tasks_grow_with_the_pairs_of_artists(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "PAIRS", 500)
+    rows = spark.range(100).selectExpr("1L as user_id", "concat('a', id) as artist_id")
+    shared = discovery.shared_listeners(rows, 10)
+    assert shared.count() == 4950
+    per_task = shared.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 5 and max(r["count"] for r in per_task) < 1000
+
+
 def test_names_with_a_common_word_in_many_blocks(spark):
     titles = ["The Sea", "the sea the sea", "Sea of the Moon", "Moon", "THE", "", None, "...", "sea-moon"] * 3
     store = spark.createDataFrame(
@@ -79,3 +89,26 @@ def test_few_candidates_of_a_station_in_a_large_pool(spark, monkeypatch):
             got.setdefault(r["user_id"], []).append(r["_place"])
         assert {u: sorted(places)[:10] for u, places in got.items()} == want
         assert spare == 0 or max(map(len, got.values())) < 100  # of 80 blocks with 10 each
+
+
+def test_local_hits_are_cut_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(search, "contains_join", partial(search.contains_join, index_above=100))
+    songs = spark.range(300).selectExpr(
+        "1L as user_id", "concat('s', id) as song_id", "concat('Moon ', id % 60) as artist", "'Sea' as album",
+        "cast(null as string) as album_artist", "concat('Moon ', id % 150) as display_name", "id").drop("id")
+    asked = spark.createDataFrame([(1, "moon"), (1, "sea"), (2, "moon")], "user_id bigint, q string")
+    hits = search.local_hits(songs.unionByName(songs.limit(1)), asked, 5)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = hits._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("dense_rank(" in line and "Partial" in line for line in limits), limits
+    got = {(r["q"], r["section"], r["pos"]): (r["name"], r["id"]) for r in hits.collect()}
+    names = sorted({f"Moon {i}" for i in range(60)})[:5]
+    tracks = sorted([(f"Moon {i % 150}", f"s{i}") for i in range(300)] + [("Moon 0", "s0")])[:5]
+    assert got == {("moon", "artists", i + 1): (name, None) for i, name in enumerate(names)} | {
+        ("moon", "tracks", i + 1): t for i, t in enumerate(tracks)} | {
+        ("sea", "albums", i + 1): ("Sea", None) for i in range(5)}
