@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import scale_dir
-from tracklake.operators import discovery, search
+from tracklake.operators import discovery, queues, search
 from tracklake.operators.playlists import live_stations
 from tracklake.plans.discovery import STATIONS_AS_OF
 
@@ -91,6 +91,40 @@ def test_few_candidates_of_a_station_in_a_large_pool(spark, monkeypatch):
         assert spare == 0 or max(map(len, got.values())) < 100  # of 80 blocks with 10 each
 
 
+def test_stations_leave_their_first_tracks_only(spark, monkeypatch):
+    pools = spark.createDataFrame(
+        [(u, f"r{u}", "genre", "Rock") for u in (1, 2, 3, None)] + [(2, "r2", "album", "B"), (None, "rNone", "album", "B"), (3, "r3", "album", "B1")],
+        "user_id bigint, station_id string, kind string, key string")
+    rows = [("genre", "Rock", f"T{i}") for i in range(1000)] + [("album", "B", f"T{i}") for i in range(990, 1020)] + [("album", "B1", "T5")]
+    tracks = spark.createDataFrame(rows, "kind string, key string, track_id string")
+    recent = spark.createDataFrame([(1, "T1"), (2, "T999")], "user_id bigint, track_id string")
+    want = set()
+    for u, ids in ((1, set(range(1000)) - {1}), (2, set(range(1020)) - {999}), (3, set(range(1000))), (None, set(range(1020)))):
+        places = sorted(md5(f"7:r{u}:T{i}".encode()).hexdigest() + f"T{i}" for i in ids)
+        want |= {(u, f"r{u}", pos, place) for pos, place in enumerate(places[:10], 1)}
+    for spare in (discovery.SPARE, 0, -1):  # with fewer spare ones, stations look again
+        monkeypatch.setattr(discovery, "SPARE", spare)
+        first = discovery.station_candidates(pools, tracks, recent, 7, 10, track_block=50)
+        got = [tuple(r) for r in first.select("user_id", "station_id", "pos", "_place").collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_albums_are_numbered_once_for_all_requests(spark, monkeypatch):
+    songs = spark.createDataFrame(
+        [(1, f"s{i}", "Sea", "Ann" if i % 2 else "Bob", 1, i, f"Song {i}", 2) for i in range(10)],
+        "user_id bigint, song_id string, album string, album_artist string, discnumber int, tracknumber int, display_name string, type int")
+    asked = spark.createDataFrame([(1, f"q{i}", "Sea", (None, "", "Ann")[i % 3]) for i in range(30)],
+                                  "user_id bigint, source_id string, album string, album_artist string")
+    numbered = []
+    number_rows = queues.number_rows
+    monkeypatch.setattr(queues, "number_rows", lambda df, *args: numbered.append(df.count()) or number_rows(df, *args))
+    got = [tuple(r) for r in queues.album_queues(asked, songs).collect()]
+    every, by_ann = [f"s{i}" for i in range(10)], [f"s{i}" for i in range(1, 10, 2)]
+    want = {(1, f"q{i}", pos, s) for i in range(30) for pos, s in enumerate(by_ann if i % 3 == 2 else every, 1)}
+    assert len(got) == len(want) and set(got) == want
+    assert numbered == [15]
+
+
 def test_local_hits_are_cut_before_they_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(search, "contains_join", partial(search.contains_join, index_above=100))
     songs = spark.range(300).selectExpr(
