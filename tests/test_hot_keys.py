@@ -35,6 +35,32 @@ def test_tasks_grow_with_the_pairs_of_artists(spark, monkeypatch):
     assert len(per_task) > 5 and max(r["count"] for r in per_task) < 1000
 
 
+def test_artists_of_heavy_listeners_are_related_without_their_pairs(spark, monkeypatch):
+    heard = {(1, a) for a in range(60)} | {(2, a) for a in range(0, 60, 2)} | {(3, a) for a in range(20, 50)}
+    heard |= {(u, (u * 7 + k * k) % 70) for u in range(4, 40) for k in range(u % 5)} | {(None, 5), (None, 61)}
+    plays = spark.createDataFrame([(u, f"T{a:02}", 1) for u, a in sorted(heard, key=str)],
+                                  "user_id bigint, song_id string, plays int")
+    store = spark.createDataFrame([(f"T{a:02}", [f"a{a:02}"]) for a in range(70)], "store_id string, artist_id array<string>")
+    users = {a: {u for u, b in heard if b == a} for a in range(70)}
+    want = set()
+    for a in users:
+        near = []
+        for b in users:
+            shared = len((users[a] & users[b]) - {None})
+            if a != b and shared:
+                near.append((-shared / (len(users[a]) + len(users[b]) - shared), f"a{b:02}", shared))
+        want |= {(f"a{a:02}", pos, b, -s, shared) for pos, (s, b, shared) in enumerate(sorted(near)[:4], 1)}
+    paired = []
+    count = discovery.shared_listeners
+    monkeypatch.setattr(discovery, "shared_listeners", lambda la, block: paired.append(la) or count(la, block))
+    for heavy, block in ((6, 25), (1, 25), (6, 2), (6, 1000)):
+        monkeypatch.setattr(discovery, "HEAVY", heavy)
+        got = [tuple(r) for r in discovery.related_artists(plays, store, 4, block).collect()]
+        assert len(got) == len(want) and set(got) == want
+    largest = [la.groupBy("user_id").count().agg(F.max("count")).first()[0] for la in paired]
+    assert largest[0] < 25 and largest[1] == 30 and largest[3] == 60
+
+
 def test_names_with_a_common_word_in_many_blocks(spark):
     titles = ["The Sea", "the sea the sea", "Sea of the Moon", "Moon", "THE", "", None, "...", "sea-moon"] * 3
     store = spark.createDataFrame(
