@@ -61,6 +61,21 @@ def test_artists_of_heavy_listeners_are_related_without_their_pairs(spark, monke
     assert largest[0] < 25 and largest[1] == 30 and largest[3] == 60
 
 
+def test_related_artists_are_found_once_for_all_hops(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def following(artist):
+        found.add(1)
+        return f"a{int(artist[1:]) + 1}"
+
+    artists = spark.range(20).select(F.concat(F.lit("a"), "id").alias("artist_id"))
+    related = artists.withColumn("related_id", following("artist_id"))
+    got = {tuple(r) for r in discovery.related_artist_reach(related, k=3).collect()}
+    assert got == {(f"a{i}", f"a{i + hops}", hops) for i in range(20) for hops in (1, 2, 3) if i + hops <= 20}
+    assert found.value == 20
+
+
 def test_names_with_a_common_word_in_many_blocks(spark):
     titles = ["The Sea", "the sea the sea", "Sea of the Moon", "Moon", "THE", "", None, "...", "sea-moon"] * 3
     store = spark.createDataFrame(
