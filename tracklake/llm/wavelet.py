@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,12 +19,13 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tracklake.llm.bpe import ChunkEncoder, tokenizer_file
+from tracklake.llm.bpe import tokenizer_file
+from tracklake.llm.chunks import LibraryEncoder
 from tracklake.llm.common import LAST_ID, read_raw, saved, slices, whole_rows
 
 SHARD_TOKENS = 1 << 20
+ENCODED_BYTES = 8 << 20  # text encoded in one go, unless one text is longer
 HEADER = struct.Struct("<4sQB")  # magic, number of ids, number of planes
 PLANE = struct.Struct("<QI")  # zeros in the plane, compressed size
 MAGIC = b"WVM1"
@@ -45,11 +45,11 @@ class WaveletMatrix:
         now = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         zeros, planes = [], []
         for level in reversed(range(levels)):
-            ones = (now >> level & 1).astype(bool)
+            ones = (now & now.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            low = now[~ones]
+            low = np.flatnonzero(~ones)
             zeros.append(len(low))
-            now = np.concatenate((low, now[ones]))
+            now = np.concatenate((now[low], now[np.flatnonzero(ones)]))
         return cls(len(ids), zeros, planes)
 
     def to_bytes(self) -> bytes:
@@ -141,23 +141,16 @@ class WaveletMatrix:
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             before = np.empty_like(now)
-            before[~ones] = now[:self.zeros[level]]
-            before[ones] = now[self.zeros[level]:] | now.dtype.type(1 << len(self.zeros) - 1 - level)
+            before[np.flatnonzero(~ones)] = now[:self.zeros[level]]
+            before[np.flatnonzero(ones)] = now[self.zeros[level]:] | now.dtype.type(1 << len(self.zeros) - 1 - level)
             now = before
         return now.astype(np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
+def _encoder(definition: str) -> LibraryEncoder:
     """The library's encoder, kept by a worker process from task to task."""
-    library = Tokenizer.from_str(definition)
-    library.no_truncation()
-    library.no_padding()
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for i in range(0, len(chunks), 10_000)
-                for e in library.encode_batch_fast(chunks[i:i + 10_000], add_special_tokens=False)]
-    return ChunkEncoder(encode)
+    return LibraryEncoder(definition)
 
 
 SHARDS = "part int, shard int, n_tokens long, docs array<long>, sizes array<long>, file binary"
@@ -175,7 +168,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 0, shard_tokens
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, shard = _encoder(shared.value), TaskContext.get().partitionId(), 0
+        encode, part, shard = _encoder(shared.value).encode, TaskContext.get().partitionId(), 0
         end = np.uint32(end_id).tobytes()
         ids, keys, sizes, total = [], [], [], 0
 
@@ -187,8 +180,8 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 0, shard_tokens
                 "file": [matrix.to_bytes()]})
 
         for batch in batches:
-            for first, texts in slices(batch):
-                for doc, data in zip(batch.column("doc").slice(first, len(texts)).to_pylist(), encode([t.decode() for t in texts])):
+            for first, texts in slices(batch, limit=ENCODED_BYTES):
+                for doc, data in zip(batch.column("doc").slice(first, len(texts)).to_pylist(), encode(texts)):
                     n = len(data) // 4 + 1
                     if total and total + n > shard_tokens:
                         yield row()
